@@ -79,9 +79,28 @@ def attach_counts(
     keys: Sequence[str],
     counts: Mapping[str, Sequence[str]],
     value: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the counts of :func:`count_table` to every row of ``df`` (row count unchanged)."""
-    return _null_safe_join(df, count_table(df, keys, counts, value), keys)
+    """Add the counts of :func:`count_table` to every row of ``df`` (row count unchanged).
+
+    Counts are taken over ``source`` (default ``df``).  When attaching several
+    count tables, pass the original rows as ``source`` so that each table is
+    aggregated straight from the scan rather than from earlier joins.
+    """
+    table = count_table(df if source is None else source, keys, counts, value)
+    return _null_safe_join(df, table, keys)
+
+
+def attach_count_tables(
+    df: DataFrame,
+    tables: Sequence[tuple[Sequence[str], Mapping[str, Sequence[str]]]],
+    value: str | None = None,
+) -> DataFrame:
+    """Attach several count tables, each aggregated from ``df`` itself, one join per table."""
+    out = df
+    for keys, counts in tables:
+        out = attach_counts(out, list(keys), counts, value, source=df)
+    return out
 
 
 def count_by_key(df: DataFrame, key: str, name: str | None = None) -> DataFrame:
@@ -127,11 +146,11 @@ def group_size(df: DataFrame, groups: Mapping[str, Sequence[str]], method: str =
         raise ValueError(f"unknown method {method!r}")
     # Group the key lists by their finest tuple so that nested lists share one aggregate.
     remaining = dict(groups)
-    out = df
+    tables = []
     while remaining:
         finest = max(remaining.values(), key=len)
         nested = {n: k for n, k in remaining.items() if set(k) <= set(finest)}
-        out = attach_counts(out, list(finest), nested)
+        tables.append((list(finest), nested))
         for n in nested:
             remaining.pop(n)
-    return out
+    return attach_count_tables(df, tables)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickshield.config import EXPLORATORY_FEATURES, FINAL_COUNTS, FINAL_FEATURES, RAW_IDS
 from clickshield.functions.calendar import calendar_parts, clock_parts
 from clickshield.functions.numeric import wrap_unsigned
-from clickshield.operators.counts import attach_counts
+from clickshield.operators.counts import attach_count_tables
 
 # Final-feature counts grouped by the finest key tuple they roll up from.
 _FINAL_COUNT_TABLES = [
@@ -60,8 +60,7 @@ def features_final(
     df = clicks
     for name, expr in parts.items():
         df = df.withColumn(name, expr)
-    for keys, counts in _FINAL_COUNT_TABLES:
-        df = attach_counts(df, keys, counts)
+    df = attach_count_tables(df, _FINAL_COUNT_TABLES)
     if wrap_counts:
         for c in FINAL_COUNTS:
             df = df.withColumn(c, wrap_unsigned(c, 16))
@@ -73,8 +72,7 @@ def features_exploratory(clicks: DataFrame, keep_after: Sequence[str] = ()) -> D
     df = clicks
     for name, expr in clock_parts("click_time").items():
         df = df.withColumn(name, expr)
-    for keys, counts in _EXPLORATORY_COUNT_TABLES:
-        df = attach_counts(df, keys, counts, value="channel")
+    df = attach_count_tables(df, _EXPLORATORY_COUNT_TABLES, value="channel")
     return df.select(*EXPLORATORY_FEATURES, *keep_after)
 
 

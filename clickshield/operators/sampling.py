@@ -7,11 +7,10 @@ a repeatable pseudo-random order without a single-partition sort:
    high bits of ``h`` pick one of ``B`` buckets, so bucket order agrees with
    ``h`` order.  ``B`` grows with the row count (about ``rows_per_bucket``
    rows each) and is capped, so the bucket table stays small.
-2. Rows are shuffled once by bucket, identical rows are collapsed to a copy
-   count, and a window per bucket takes running copy totals ordered by
-   ``(h, columns)``.
-3. A running sum over the small bucket-count table gives each bucket's
-   starting offset; copies are expanded back with an occurrence number.
+2. Rows are shuffled once by bucket and a window per bucket numbers them
+   in ``(h, columns)`` order.
+3. A running sum over the small bucket-count table (counted map-side before
+   any shuffle) gives each bucket's starting offset.
 
 The result depends only on the seed, the purpose and the multiset of rows,
 never on partitioning or row order.  Identical copies are separate
@@ -54,7 +53,12 @@ def seeded_rank(
     rows: int | None = None,
     rows_per_bucket: int = 200_000,
 ) -> tuple[DataFrame, int]:
-    """Return ``(df with rank_col = 1..n, n)`` in a seeded order; see the module notes."""
+    """Return ``(df with rank_col = 1..n, n)`` in a seeded order; see the module notes.
+
+    Identical rows hash alike and sort next to each other, so they take
+    consecutive ranks; which copy takes which of those ranks cannot be told
+    apart, and the multiset of (row, rank) pairs is fully determined.
+    """
     cols = list(df.columns)
     n = df.count() if rows is None else rows
     buckets = max(1, min(_MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
@@ -62,20 +66,15 @@ def seeded_rank(
     bucket = F.least(
         F.floor((h.cast("double") / float(2**64) + 0.5) * buckets).cast("long"), F.lit(buckets - 1)
     )
-    keyed = df.withColumn("_h", h).withColumn("_bucket", bucket).repartition("_bucket")
-    grouped = keyed.groupBy("_bucket", "_h", *cols).agg(F.count(F.lit(1)).alias("_copies"))
-    within = Window.partitionBy("_bucket").orderBy("_h", *cols).rowsBetween(Window.unboundedPreceding, 0)
-    grouped = grouped.withColumn("_end", F.sum("_copies").over(within))
+    keyed = df.withColumn("_h", h).withColumn("_bucket", bucket)
     # The bucket table has at most _MAX_BUCKETS rows, so broadcasting it is bounded.
-    sizes = grouped.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    ranked = grouped.join(F.broadcast(offsets), "_bucket").select(
-        *cols,
-        (F.col("_start") + F.col("_end") - F.col("_copies")).alias("_base"),
-        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_i"),
-    )
-    return ranked.select(*cols, (F.col("_base") + F.col("_i")).cast("long").alias(rank_col)), n
+    within = Window.partitionBy("_bucket").orderBy("_h", *cols)
+    ranked = keyed.repartition("_bucket").withColumn("_pos", F.row_number().over(within))
+    ranked = ranked.join(F.broadcast(offsets), "_bucket")
+    return ranked.select(*cols, (F.col("_start") + F.col("_pos")).cast("long").alias(rank_col)), n
 
 
 def test_rows(n: int, fraction: float = TEST_FRACTION) -> int:

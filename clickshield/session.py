@@ -36,10 +36,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it back.
+def cut_lineage(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it back.
 
-    Reliable checkpoints survive the loss of executors, unlike cached blocks.
+    A written table survives the loss of executors (cached blocks do not) and
+    is columnar, so later scans prune columns and push filters down.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
