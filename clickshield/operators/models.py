@@ -71,7 +71,6 @@ def boosted_trees(seed: int, rounds: int = 1000) -> GBTClassifier:
     return GBTClassifier(
         featuresCol=VECTOR_COLUMN, labelCol=LABEL, lossType="logistic", stepSize=0.1, maxIter=rounds,
         maxDepth=15, subsamplingRate=0.8, featureSubsetStrategy="0.8", minInfoGain=0.0, seed=seed,
-        cacheNodeIds=True, checkpointInterval=10,
     )
 
 
