@@ -54,3 +54,13 @@ def test_model_comparison_returns_every_model(spark, small):
     out = {r.model: r.auc for r in ex.compare_models(spark, prep, rounds=3).collect()}
     assert set(out) == set(models.MODEL_NAMES)
     assert all(a is None or 0.0 <= a <= 1.0 for a in out.values())
+
+
+def test_scored_features_equal_batch_features(spark, small):
+    from clickshield.plans import features as fq
+
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    jobs.train_job(labelled_clicks(spark, small), path, seed=1)
+    scored = jobs.score_clicks(models.load_model(path), unlabelled_clicks(spark, small)).drop("prediction")
+    batch = fq.features_final_score(spark, small)
+    assert scored.exceptAll(batch).count() == 0
