@@ -74,6 +74,28 @@ def export_table_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_labelled_csv_keep_nulls(spark, path)
 
 
+def _inferred_schema_sql() -> str:
+    clean = "list_transform(string_split(regexp_replace(l.line, '\\r$', ''), ','), " \
+            "lambda x: trim(regexp_replace(x, '^\"(.*)\"$', '\\1')))"
+    return f"""
+WITH h AS (
+  SELECT upload_id,
+         list_transform(string_split(CASE WHEN starts_with(t, chr(65279)) THEN t[2:] ELSE t END, ','),
+                        lambda x: trim(x)) AS names
+  FROM (SELECT upload_id, regexp_replace(line, '\\r$', '') AS t FROM upload_lines WHERE line_no = 1) s),
+n AS (SELECT upload_id, i AS position, names[i] AS name FROM h, LATERAL range(1, len(h.names) + 1) r(i)),
+d AS (SELECT l.upload_id, {clean} AS f FROM upload_lines l WHERE l.line_no >= 2),
+v AS (SELECT d.upload_id, i AS position, f[i] AS v
+      FROM d JOIN h ON d.upload_id = h.upload_id, LATERAL range(1, len(d.f) + 1) r(i)
+      WHERE len(d.f) = len(h.names)),
+t AS (SELECT upload_id, position, bool_and({_int_ok('v')}) AS all_long,
+             bool_and(({_time_value('v')}) IS NOT NULL) AS all_time
+      FROM v WHERE v <> '' GROUP BY upload_id, position)
+SELECT n.upload_id, CAST(n.position AS BIGINT) AS position, n.name,
+       CASE WHEN t.all_long THEN 'long' WHEN t.all_time THEN 'timestamp' ELSE 'string' END AS type
+FROM n LEFT JOIN t ON n.upload_id = t.upload_id AND n.position = t.position
+"""
+
 # The export round trip returns the table itself.
 EXPORT_TABLE_CSV_SQL = (
     "SELECT ip, app, device, os, channel, click_time, attributed_time, is_attributed FROM train_clicks"
@@ -169,3 +191,6 @@ SELECT u.upload_id, u.mode, h.header,
        len(string_split(h.header, ',')) = CASE u.mode WHEN 'Offline' THEN 8 WHEN 'Online' THEN 7 END AS count_ok
 FROM uploads u JOIN h ON u.upload_id = h.upload_id
 """
+
+
+UPLOAD_INFERRED_SCHEMA_SQL = _inferred_schema_sql()

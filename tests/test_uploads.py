@@ -17,6 +17,7 @@ CASES = [
     ("parse_unlabelled_upload", q.PARSE_UNLABELLED_UPLOAD_SQL),
     ("upload_quarantine", q.UPLOAD_QUARANTINE_SQL),
     ("upload_header_check", q.UPLOAD_HEADER_CHECK_SQL),
+    ("upload_inferred_schema", q.UPLOAD_INFERRED_SCHEMA_SQL),
 ]
 
 
