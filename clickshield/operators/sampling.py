@@ -129,7 +129,12 @@ def class_sizes(df: DataFrame, label: str = LABEL) -> tuple[int, int]:
 
 
 def downsample(
-    df: DataFrame, seed: int, label: str = LABEL, fraction: float = TEST_FRACTION, part_col: str = "part"
+    df: DataFrame,
+    seed: int,
+    label: str = LABEL,
+    fraction: float = TEST_FRACTION,
+    part_col: str = "part",
+    rows: int | None = None,
 ) -> DataFrame:
     """Split, then keep every training positive and as many training negatives (the test part is untouched).
 
@@ -137,7 +142,7 @@ def downsample(
     rows with ``part = 'train'``.  Fails when the training part has no
     positive or more positives than negatives.
     """
-    split = train_test_split(df, seed, fraction, part_col).persist()
+    split = train_test_split(df, seed, fraction, part_col, rows=rows).persist()
     train = split.where(F.col(part_col) == "train").drop(part_col)
     p, q = class_sizes(train, label)
     if p == 0:
@@ -150,10 +155,15 @@ def downsample(
 
 
 def upsample(
-    df: DataFrame, seed: int, label: str = LABEL, fraction: float = TEST_FRACTION, part_col: str = "part"
+    df: DataFrame,
+    seed: int,
+    label: str = LABEL,
+    fraction: float = TEST_FRACTION,
+    part_col: str = "part",
+    rows: int | None = None,
 ) -> DataFrame:
     """Split, keep every training negative and replace the positives with as many draws with replacement."""
-    split = train_test_split(df, seed, fraction, part_col).persist()
+    split = train_test_split(df, seed, fraction, part_col, rows=rows).persist()
     train = split.where(F.col(part_col) == "train").drop(part_col)
     p, q = class_sizes(train, label)
     if p == 0:

@@ -37,6 +37,7 @@ def test_query_matches_sql(spark, small, name, sql):
 
 
 def _hand_clicks(spark):
+    # Made-up clicks covering an hour boundary, Monday and Sunday, day 366 and an address above 16 bits.
     rows = [
         (0, 10, 1, 1, 13, 100, dt.datetime(2017, 11, 6, 0, 0, 0)),
         (1, 10, 1, 1, 13, 101, dt.datetime(2017, 11, 6, 0, 59, 59)),

@@ -28,6 +28,7 @@ def test_report_matches_sql(spark, small, name, sql):
 
 
 def test_hand_worked_metrics(spark):
+    # Made-up labels and predictions with a known confusion matrix.
     pairs = spark.createDataFrame(
         list(zip([1, 1, 1, 0, 0, 0, 0, 0], [1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0])),
         "is_attributed long, prediction double",
