@@ -1,6 +1,6 @@
 """Click-frequency counts attached to every click.
 
-The reference idiom is "count per key, then merge the count back onto each
+The usual idiom is "count per key, then merge the count back onto each
 click".  Here it is one aggregate per *finest* key tuple, from which coarser
 counts are rolled up on the (much smaller) aggregate, followed by a single
 join back to the clicks.  Compared with one window or one join per count this

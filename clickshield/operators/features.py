@@ -54,7 +54,7 @@ def features_final(
     ``keep_before`` / ``keep_after`` carry extra input columns around the
     features (the label for training; ``click_id, ip`` and ``click_time`` for
     scoring).  With ``wrap_counts`` the seven counts are narrowed to unsigned
-    16 bits as the original jobs stored them.
+    16 bits, wrapping on overflow, for consumers that store counts in 16 bits.
     """
     parts = calendar_parts("click_time")
     df = clicks

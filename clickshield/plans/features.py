@@ -64,7 +64,7 @@ FROM test_clicks
 
 
 def features_final_wrapped(spark: SparkSession, folder: str) -> DataFrame:
-    """Scoring features with the seven counts narrowed to unsigned 16 bits, as stored originally."""
+    """Scoring features with the seven counts narrowed to unsigned 16 bits (wrapping), for 16-bit consumers."""
     return feat.features_final(
         unlabelled_clicks(spark, folder),
         keep_before=["click_id", "ip"],

@@ -127,7 +127,7 @@ def _time_value(x: str) -> str:
             f"THEN try_strptime(regexp_replace({x}, ' UTC$', ''), '%Y-%m-%d %H:%M:%S') END")
 
 
-def _judged_sql(mode: str) -> str:
+def _checked_sql(mode: str) -> str:
     spec = up.MODES[mode]
     pos = {c: i + 1 for i, c in enumerate(spec.columns)}
     required = [c for c in spec.columns if c not in spec.optional_times]
@@ -164,16 +164,16 @@ FROM d
 
 PARSE_LABELLED_UPLOAD_SQL = (
     f"SELECT upload_id, line_no, {', '.join(up.MODES[up.OFFLINE].columns)} "
-    f"FROM ({_judged_sql(up.OFFLINE)}) j WHERE reason IS NULL"
+    f"FROM ({_checked_sql(up.OFFLINE)}) j WHERE reason IS NULL"
 )
 
 PARSE_UNLABELLED_UPLOAD_SQL = (
     f"SELECT upload_id, line_no, {', '.join(up.MODES[up.ONLINE].columns)} "
-    f"FROM ({_judged_sql(up.ONLINE)}) j WHERE reason IS NULL"
+    f"FROM ({_checked_sql(up.ONLINE)}) j WHERE reason IS NULL"
 )
 
 UPLOAD_QUARANTINE_SQL = " UNION ALL ".join(
-    f"SELECT upload_id, line_no, reason, line FROM ({_judged_sql(m)}) j WHERE reason IS NOT NULL"
+    f"SELECT upload_id, line_no, reason, line FROM ({_checked_sql(m)}) j WHERE reason IS NOT NULL"
     for m in [up.OFFLINE, up.ONLINE]
 )
 

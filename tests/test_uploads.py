@@ -36,7 +36,7 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, "upload_id long, line_no long, line string")
 
 
-def test_dirty_lines_are_judged_in_rule_order(spark):
+def test_dirty_lines_are_checked_in_rule_order(spark):
     # Made-up upload lines for the test, one per cleaning or rejection rule.
     uploads = _uploads(spark, [(1, dt.datetime(2026, 2, 13), "Offline", "a.csv", " T ")])
     raw = [
