@@ -12,6 +12,11 @@ a repeatable pseudo-random order without a single-partition sort:
 3. A running sum over the small bucket-count table (counted map-side before
    any shuffle) gives each bucket's starting offset.
 
+Choosing the first ``k`` rows (splits, samples without replacement) needs
+no ranks at all: the bucket table tells which bucket holds the k-th row,
+rows of earlier buckets are taken whole, and only that one bucket is sorted
+(:func:`seeded_choice`).
+
 The result depends only on the seed, the purpose and the multiset of rows,
 never on partitioning or row order.  Identical copies are separate
 candidates and are never deduplicated.
@@ -45,38 +50,91 @@ def with_occurrence(df: DataFrame, name: str = "occurrence", columns: Sequence[s
     return grouped.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias(name))
 
 
+def _keyed(df: DataFrame, seed: int, purpose: str, n: int, rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """``df`` with the seeded hash ``_h`` and its bucket ``_bucket`` (bucket order agrees with hash order)."""
+    buckets = max(1, min(_MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    h = F.xxhash64(_salt(purpose, seed), *df.columns)
+    bucket = F.least(
+        F.floor((h.cast("double") / float(2**64) + 0.5) * buckets).cast("long"), F.lit(buckets - 1)
+    )
+    return df.withColumn("_h", h).withColumn("_bucket", bucket), buckets
+
+
+def _bucket_offsets(keyed: DataFrame) -> DataFrame:
+    """Per bucket: its size and the number of rows in all earlier buckets (a table of at most _MAX_BUCKETS rows)."""
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("_bucket", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+
+
 def seeded_rank(
     df: DataFrame,
     seed: int,
     purpose: str,
     rank_col: str = "_rank",
     rows: int | None = None,
-    rows_per_bucket: int = 200_000,
+    rows_per_bucket: int = 50_000,
 ) -> tuple[DataFrame, int]:
     """Return ``(df with rank_col = 1..n, n)`` in a seeded order; see the module notes.
 
+    The order is ``(hash, columns)``, whatever the number of buckets.
     Identical rows hash alike and sort next to each other, so they take
     consecutive ranks; which copy takes which of those ranks cannot be told
     apart, and the multiset of (row, rank) pairs is fully determined.
     """
     cols = list(df.columns)
     n = df.count() if rows is None else rows
-    buckets = max(1, min(_MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    h = F.xxhash64(_salt(purpose, seed), *cols)
-    bucket = F.least(
-        F.floor((h.cast("double") / float(2**64) + 0.5) * buckets).cast("long"), F.lit(buckets - 1)
-    )
-    keyed = df.withColumn("_h", h).withColumn("_bucket", bucket)
+    keyed, _ = _keyed(df, seed, purpose, n, rows_per_bucket)
     # The bucket table has at most _MAX_BUCKETS rows, so broadcasting it is bounded.
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    offsets = _bucket_offsets(keyed).select("_bucket", "_start")
     within = Window.partitionBy("_bucket").orderBy("_h", *cols)
     ranked = keyed.repartition("_bucket").withColumn("_pos", F.row_number().over(within))
     ranked = ranked.join(F.broadcast(offsets), "_bucket")
     return ranked.select(*cols, (F.col("_start") + F.col("_pos")).cast("long").alias(rank_col)), n
 
 
+def seeded_choice(
+    df: DataFrame,
+    k: int,
+    seed: int,
+    purpose: str,
+    flag: str = "_chosen",
+    rows: int | None = None,
+    rows_per_bucket: int = 50_000,
+) -> DataFrame:
+    """Flag exactly the ``k`` rows that come first in the seeded order of :func:`seeded_rank`.
+
+    Only the rows of the one bucket where the k-th row falls are sorted:
+    rows of earlier buckets are chosen and rows of later buckets are not, so
+    no shuffle of the whole input is needed.  The chosen rows are the same
+    as ``seeded_rank(...) <= k``.
+    """
+    cols = list(df.columns)
+    n = df.count() if rows is None else rows
+    if k <= 0:
+        return df.withColumn(flag, F.lit(False))
+    if k >= n:
+        return df.withColumn(flag, F.lit(True))
+    keyed, _ = _keyed(df, seed, purpose, n, rows_per_bucket)
+    edge = (
+        _bucket_offsets(keyed)
+        .where((F.col("_start") < k) & (F.col("_start") + F.col("_size") >= k))
+        .select("_bucket", "_start")
+        .first()
+    )
+    b, need = edge["_bucket"], k - edge["_start"]
+    below = keyed.where(F.col("_bucket") < b).withColumn(flag, F.lit(True))
+    above = keyed.where(F.col("_bucket") > b).withColumn(flag, F.lit(False))
+    within = Window.partitionBy("_bucket").orderBy("_h", *cols)
+    boundary = (
+        keyed.where(F.col("_bucket") == b)
+        .withColumn("_pos", F.row_number().over(within))
+        .withColumn(flag, F.col("_pos") <= need)
+        .drop("_pos")
+    )
+    return below.unionByName(above).unionByName(boundary).select(*cols, flag)
+
+
 def test_rows(n: int, fraction: float = TEST_FRACTION) -> int:
     """Size of the test part: ``ceil(fraction * n)``."""
     return math.ceil(fraction * n - 1e-9)
@@ -86,18 +144,18 @@ def train_test_split(
     df: DataFrame, seed: int, fraction: float = TEST_FRACTION, part_col: str = "part", rows: int | None = None
 ) -> DataFrame:
     """Unstratified split: exactly ``ceil(fraction * n)`` rows get ``part = 'test'``, the rest ``'train'``."""
-    ranked, n = seeded_rank(df, seed, "split", rows=rows)
-    k = test_rows(n, fraction)
-    part = F.when(F.col("_rank") <= k, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.select(*df.columns, part.alias(part_col))
+    n = df.count() if rows is None else rows
+    chosen = seeded_choice(df, test_rows(n, fraction), seed, "split", rows=n)
+    part = F.when(F.col("_chosen"), F.lit("test")).otherwise(F.lit("train"))
+    return chosen.select(*df.columns, part.alias(part_col))
 
 
 def sample_exact(df: DataFrame, n_rows: int, seed: int, purpose: str = "without", rows: int | None = None) -> DataFrame:
     """Exactly ``n_rows`` rows drawn without replacement; each copy is a separate candidate."""
-    ranked, n = seeded_rank(df, seed, purpose, rows=rows)
+    n = df.count() if rows is None else rows
     if n_rows > n:
         raise ValueError(f"cannot draw {n_rows} rows without replacement from {n}")
-    return ranked.where(F.col("_rank") <= n_rows).drop("_rank")
+    return seeded_choice(df, n_rows, seed, purpose, rows=n).where(F.col("_chosen")).drop("_chosen")
 
 
 def sample_with_replacement(

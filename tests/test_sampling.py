@@ -113,3 +113,14 @@ def test_approx_split_bounds(spark, small):
 def test_row_keys_and_class_counts_match_sql(spark, small):
     assert_matches_sql(q.labelled_row_keys(spark, small), q.LABELLED_ROW_KEYS_SQL, small)
     assert_matches_sql(q.class_counts(spark, small), q.CLASS_COUNTS_SQL, small)
+
+
+def test_choice_equals_rank_threshold_for_any_bucket_size(spark, small):
+    clicks = labelled_clicks(spark, small)
+    n = clicks.count()
+    ranked, _ = smp.seeded_rank(clicks, 5, "check", rows=n)
+    want = _multiset(ranked.where(F.col("_rank") <= 1234).drop("_rank"))
+    for per_bucket in (97, 1000, 100_000):
+        chosen = smp.seeded_choice(clicks, 1234, 5, "check", rows=n, rows_per_bucket=per_bucket)
+        assert _multiset(chosen.where("_chosen").drop("_chosen")) == want
+        assert chosen.count() == n
