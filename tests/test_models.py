@@ -64,3 +64,10 @@ def test_scored_features_equal_batch_features(spark, small):
     scored = jobs.score_clicks(models.load_model(path), unlabelled_clicks(spark, small)).drop("prediction")
     batch = fq.features_final_score(spark, small)
     assert scored.exceptAll(batch).count() == 0
+
+
+def test_feature_importances_cover_the_vector(spark, small):
+    out = jobs.model_feature_importances(spark, small).orderBy("position").collect()
+    assert [r.feature for r in out] == FINAL_FEATURES
+    assert abs(sum(r.importance for r in out) - 1.0) < 1e-9
+    assert all(r.importance >= 0 for r in out)
