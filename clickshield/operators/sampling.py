@@ -115,6 +115,11 @@ def seeded_choice(
         return df.withColumn(flag, F.lit(False))
     if k >= n:
         return df.withColumn(flag, F.lit(True))
+    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
+        # Too few input splits for the narrow branches to run in parallel: the
+        # ranked form's shuffle by bucket spreads the work, with the same rows.
+        ranked, _ = seeded_rank(df, seed, purpose, rows=n, rows_per_bucket=rows_per_bucket)
+        return ranked.select(*cols, (F.col("_rank") <= k).alias(flag))
     keyed, _ = _keyed(df, seed, purpose, n, rows_per_bucket)
     edge = (
         _bucket_offsets(keyed)

@@ -120,7 +120,9 @@ def test_choice_equals_rank_threshold_for_any_bucket_size(spark, small):
     n = clicks.count()
     ranked, _ = smp.seeded_rank(clicks, 5, "check", rows=n)
     want = _multiset(ranked.where(F.col("_rank") <= 1234).drop("_rank"))
-    for per_bucket in (97, 1000, 100_000):
-        chosen = smp.seeded_choice(clicks, 1234, 5, "check", rows=n, rows_per_bucket=per_bucket)
-        assert _multiset(chosen.where("_chosen").drop("_chosen")) == want
-        assert chosen.count() == n
+    # One split takes the ranked path; many splits take the boundary-bucket path.
+    for source in (clicks.coalesce(1), clicks.repartition(16)):
+        for per_bucket in (97, 1000, 100_000):
+            chosen = smp.seeded_choice(source, 1234, 5, "check", rows=n, rows_per_bucket=per_bucket)
+            assert _multiset(chosen.where("_chosen").drop("_chosen")) == want
+            assert chosen.count() == n
