@@ -96,16 +96,35 @@ def production_forest(seed: int) -> RandomForestClassifier:
     )
 
 
-def fit_pipeline(train: DataFrame, seed: int, features: Sequence[str] = FINAL_FEATURES) -> PipelineModel:
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
+def sized_for_fit(train: DataFrame, train_rows: int | None = None) -> DataFrame:
+    """``train`` with about ``ROWS_PER_FIT_PARTITION`` rows per partition and the label as a double.
+
+    Iterative learners run one Spark job per iteration or tree level; a small
+    training set spread over many tiny partitions would pay task scheduling
+    on every one of them, while a large one keeps its parallelism.
+    """
+    rows = train.count() if train_rows is None else train_rows
+    parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    if train.rdd.getNumPartitions() > parts:
+        train = train.coalesce(parts)
+    return train.withColumn(LABEL, F.col(LABEL).cast("double"))
+
+
+def fit_pipeline(
+    train: DataFrame, seed: int, features: Sequence[str] = FINAL_FEATURES, train_rows: int | None = None
+) -> PipelineModel:
     """Fit the production pipeline: pack features, then the 10-tree forest."""
     pipeline = Pipeline(stages=[assembler(features), production_forest(seed)])
-    return pipeline.fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    return pipeline.fit(sized_for_fit(train, train_rows))
 
 
 def fit_model(name: str, train: DataFrame, seed: int, features: Sequence[str], train_rows: int) -> PipelineModel:
     """Fit one compared model as a two-stage pipeline (packing, then the estimator)."""
     pipeline = Pipeline(stages=[assembler(features), estimator(name, seed, train_rows)])
-    return pipeline.fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    return pipeline.fit(sized_for_fit(train, train_rows))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
