@@ -25,8 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="clickshield-")
-        spark.conf.set(_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
+        # Later calls find the folder through the SparkContext.
         spark.sparkContext.setCheckpointDir(root)
     return root
 
