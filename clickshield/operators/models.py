@@ -29,6 +29,11 @@ MODEL_NAMES = ["decision_tree", "random_forest", "logistic_regression", "linear_
 # Spark's tree learners accept depths up to 30; "unlimited" depth maps to that.
 MAX_TREE_DEPTH = 30
 
+# Candidate thresholds per continuous feature.  Spark bins features (32 bins by
+# default); the compared models split on exact values, so they get many bins,
+# as many as the production forest.
+TREE_BINS = 500
+
 
 def assembler(features: Sequence[str] = FINAL_FEATURES) -> VectorAssembler:
     """Pack ``features`` into ``feature_vector``; rows with a null feature are an error."""
@@ -38,7 +43,8 @@ def assembler(features: Sequence[str] = FINAL_FEATURES) -> VectorAssembler:
 def decision_tree(seed: int) -> DecisionTreeClassifier:
     """Single tree, Gini impurity, depth up to 30."""
     return DecisionTreeClassifier(
-        featuresCol=VECTOR_COLUMN, labelCol=LABEL, impurity="gini", maxDepth=MAX_TREE_DEPTH, seed=seed
+        featuresCol=VECTOR_COLUMN, labelCol=LABEL, impurity="gini", maxDepth=MAX_TREE_DEPTH, maxBins=TREE_BINS,
+        seed=seed,
     )
 
 
@@ -46,7 +52,7 @@ def random_forest(seed: int, trees: int = 50) -> RandomForestClassifier:
     """Forest of ``trees`` Gini trees, depth up to 30, sqrt(features) tried per split."""
     return RandomForestClassifier(
         featuresCol=VECTOR_COLUMN, labelCol=LABEL, numTrees=trees, impurity="gini",
-        maxDepth=MAX_TREE_DEPTH, featureSubsetStrategy="sqrt", seed=seed,
+        maxDepth=MAX_TREE_DEPTH, maxBins=TREE_BINS, featureSubsetStrategy="sqrt", seed=seed,
     )
 
 
@@ -70,7 +76,8 @@ def boosted_trees(seed: int, rounds: int = 1000) -> GBTClassifier:
     """Logistic boosting: rate 0.1, ``rounds`` rounds, depth 15, row and feature sampling 0.8."""
     return GBTClassifier(
         featuresCol=VECTOR_COLUMN, labelCol=LABEL, lossType="logistic", stepSize=0.1, maxIter=rounds,
-        maxDepth=15, subsamplingRate=0.8, featureSubsetStrategy="0.8", minInfoGain=0.0, seed=seed,
+        maxDepth=15, maxBins=TREE_BINS, subsamplingRate=0.8, featureSubsetStrategy="0.8", minInfoGain=0.0,
+        seed=seed,
     )
 
 

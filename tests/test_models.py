@@ -19,6 +19,7 @@ def test_compared_model_settings(spark):
     assert tree.getImpurity() == "gini" and tree.getMaxDepth() == 30
     forest = models.random_forest(27)
     assert forest.getNumTrees() == 50 and forest.getFeatureSubsetStrategy() == "sqrt"
+    assert tree.getMaxBins() == forest.getMaxBins() == models.boosted_trees(27).getMaxBins() == 500
     lr = models.logistic_regression(200)
     assert abs(lr.getRegParam() - 1 / 200) < 1e-12 and lr.getElasticNetParam() == 0.0 and not lr.getStandardization()
     gbt = models.boosted_trees(27)
