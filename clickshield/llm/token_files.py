@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 from clickshield.session import cut_lineage
 
 BATCH = 256  # sequences in a record batch
-KNOWN = 700_000  # encoded words, and as many pieces of them, that a Python worker remembers
+WORDS, PIECES = 100_000, 200_000  # encoded words, and pieces of them, that a Python worker remembers twice over
 PIECE = re.compile(r"[ \n]*(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?!\w)|[^ \n]+)|[ \n]+")
 LETTERS = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 #: Byte-level vocabularies show bytes that don't print as the characters from 256 on.
@@ -47,16 +47,18 @@ OTHER_SPACE = [chr(c) for c in (9, 11, 12, 13, 0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA
 
 
 class Remembered(dict):
-    """A table that computes missing values and starts anew when it holds ``most``."""
+    """A table that computes missing values and forgets those not asked for lately: it holds ``2 * most`` at most."""
 
     def __init__(self, compute: Callable[[str], bytes], most: int):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key: str) -> bytes:
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.older.pop(key, None)
+        value = self[key] = self.compute(key) if value is None else value
         return value
 
 
@@ -73,8 +75,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.whole = [*OTHER_SPACE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
-        self.pieces = Remembered(self._piece, KNOWN)
-        self.words = Remembered(self._word, KNOWN)
+        self.pieces = Remembered(self._piece, PIECES)
+        self.words = Remembered(self._word, WORDS)
 
     def _all(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()

@@ -57,7 +57,7 @@ class ToxicityModel:
             for word in WORD.findall(sentence.lower()):
                 parts = words.get(word)
                 if parts is None:
-                    if len(words) > 500_000:
+                    if len(words) > 200_000:
                         words.clear()
                     parts = words[word] = tuple(p for p in word_parts(word) if p in self.weights)
                 found.update(parts)
