@@ -93,14 +93,15 @@ def find_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
 
     rows = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("key"))
     places = cut_lineage(rows.select("key", "text").mapInPandas(anchors, "key long, anchor long, n long"), "anchors")
-    recurring = places.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that Spark can split the joins' hot keys.
+    recurring = cut_lineage(places.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "anchors")
     wanted = places.select("key", "anchor").join(recurring, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     # One row stands for all copies of a text.
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
     texts = cut_lineage(rows.join(wanted.join(copies, "key"), "key").where(F.col("doc_id").eqNullSafe(F.col("first")))
                         .select("key", "text", "copies", "anchors"), "recurring")
     found = cut_lineage(texts.mapInPandas(windows, "key long, start long, hash long, n long"), "windows")
-    repeated = found.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
+    repeated = cut_lineage(found.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash"), "windows")
     starts = found.where("n = 1").join(repeated, "hash").groupBy("key").agg(F.collect_set("start").alias("starts"))
     whole = F.when(F.col("copies") > 1, F.array().cast("array<long>")).otherwise(F.col("starts"))
     return texts.join(starts, "key", "left").select("key", "text", "copies", whole.alias("starts")).where(
