@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickshield.session import cut_lineage
+
 SAMPLE = 1000  # documents to learn a language from, at most
 RANKS = 300  # n-grams in a profile
 WORD = re.compile(r"[^\W\d_]+")
@@ -52,9 +54,10 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE) -> dict[str, dic
     """
     known = documents.where("lang is not null and text is not null")
     order = F.xxhash64("doc_id", F.length("text"))
-    last = known.select("lang", order.alias("at")).selectExpr(
+    # Written, so that Spark knows how few rows it has and doesn't deal the texts out by language.
+    last = cut_lineage(known.select("lang", order.alias("at")).selectExpr(
         "lang", "at", "row_number() over (partition by lang order by at) as n").where(f"n <= {sample}").groupBy("lang").agg(
-        F.max("at").alias("last"))
+        F.max("at").alias("last")), "languages")
     chosen = known.select("lang", "text", order.alias("at")).join(last, "lang").where("at <= last").select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
