@@ -99,3 +99,18 @@ def test_resumed_loads_land_each_file_once(spark):
 def test_export_round_trip(spark, small):
     out = q.export_table_csv(spark, small)
     assert_matches_sql(out, q.EXPORT_TABLE_CSV_SQL, small)
+
+
+def test_loads_that_stop_and_go_on_keep_all_rows(spark, tmp_path):
+    # Made-up uploads: two files for one table, whose name the catalog wouldn't take as it is.
+    columns = "upload_id long, submitted_at string, mode string, file_name string, table_name string"
+    sent = spark.createDataFrame([(1, "2026-01-01", "Online", "a.csv", " My-Clicks\t"), (2, "2026-01-02", "Online", "b.csv", "my-clicks"),
+                                  (3, "2026-01-03", "Online", "c.csv", "\t")], columns)
+    lines = spark.createDataFrame([(u, n, "h" if n == 1 else f"{u}{n},1,2,3,4,5,2026-02-10 07:15:32")
+                                   for u in (1, 2, 3) for n in (1, 2, 3)], "upload_id long, line_no long, line string")
+    database = up.fresh_database(spark, str(tmp_path / "loads-x"), "stop")
+    ledger = str(tmp_path / "ledger")
+    while up.resume_loads(spark, sent, lines, database, ledger, max_uploads=1):
+        pass
+    found = {(r.table, r.upload_id, r.click_id) for r in up.loaded_rows(spark, database, ledger).collect()}
+    assert found == {("my-clicks", u, u * 10 + n) for u in (1, 2) for n in (2, 3)}
