@@ -3,23 +3,21 @@
 All exact samplers rest on :func:`seeded_rank`, which numbers the rows 1..n in
 a repeatable pseudo-random order without a single-partition sort:
 
-1. Every row gets ``h = xxhash64('<purpose>:<seed>', row columns)``; the
-   high bits of ``h`` pick one of ``B`` buckets, so bucket order agrees with
-   ``h`` order.  ``B`` grows with the row count (about ``rows_per_bucket``
-   rows each) and is capped, so the bucket table stays small.
-2. Rows are shuffled once by bucket and a window per bucket numbers them
-   in ``(h, columns)`` order.
-3. A running sum over the small bucket-count table (counted map-side before
+1. Identical rows are numbered, and every row gets
+   ``h = xxhash64('<purpose>:<seed>', row columns, number)`` and a second such
+   hash for ties.  The high bits of ``h`` pick a bucket of about
+   ``rows_per_bucket`` rows, so bucket order agrees with ``h`` order.
+2. A window per bucket numbers its rows in hash order.
+3. A running sum over the bucket-count table (counted map-side before
    any shuffle) gives each bucket's starting offset.
 
 Choosing the first ``k`` rows (splits, samples without replacement) needs
-no ranks at all: the bucket table tells which bucket holds the k-th row,
-rows of earlier buckets are taken whole, and only that one bucket is sorted
-(:func:`seeded_choice`).
+no ranks: only the bucket with the k-th row is sorted, and all rows are
+compared with that row's hashes (:func:`seeded_choice`).
 
 The result depends only on the seed, the purpose and the multiset of rows,
-never on partitioning or row order.  Identical copies are separate
-candidates and are never deduplicated.
+never on partitioning or row order.  Each copy of a repeated row is a
+candidate of its own, so copies may land in different parts.
 """
 
 from __future__ import annotations
@@ -31,8 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickshield.config import LABEL, TEST_FRACTION
-
-_MAX_BUCKETS = 1 << 20
+from clickshield.session import cut_lineage
 
 
 def _salt(purpose: str, seed: int) -> Column:
@@ -50,18 +47,21 @@ def with_occurrence(df: DataFrame, name: str = "occurrence", columns: Sequence[s
     return grouped.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias(name))
 
 
-def _keyed(df: DataFrame, seed: int, purpose: str, n: int, rows_per_bucket: int) -> tuple[DataFrame, int]:
-    """``df`` with the seeded hash ``_h`` and its bucket ``_bucket`` (bucket order agrees with hash order)."""
-    buckets = max(1, min(_MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    h = F.xxhash64(_salt(purpose, seed), *df.columns)
-    bucket = F.least(
-        F.floor((h.cast("double") / float(2**64) + 0.5) * buckets).cast("long"), F.lit(buckets - 1)
-    )
-    return df.withColumn("_h", h).withColumn("_bucket", bucket), buckets
+def _keyed(df: DataFrame, seed: int, purpose: str) -> DataFrame:
+    """``df`` with its seeded hashes ``_h, _h2``; copies of a row get hashes of their own.  Written, as it is read again."""
+    numbered = with_occurrence(df, "_copy")
+    keys = [F.xxhash64(_salt(purpose + end, seed), *numbered.columns) for end in ("", "-second")]
+    return cut_lineage(numbered.select(*df.columns, keys[0].alias("_h"), keys[1].alias("_h2")), "seeded")
+
+
+def _bucket(n: int, rows_per_bucket: int) -> Column:
+    """The bucket of ``_h``, of about ``rows_per_bucket`` rows; bucket order agrees with hash order."""
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    return F.least(F.floor((F.col("_h").cast("double") / float(2**64) + 0.5) * buckets).cast("long"), F.lit(buckets - 1))
 
 
 def _bucket_offsets(keyed: DataFrame) -> DataFrame:
-    """Per bucket: its size and the number of rows in all earlier buckets (a table of at most _MAX_BUCKETS rows)."""
+    """Per bucket: its size and the number of rows in all earlier buckets."""
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select("_bucket", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
@@ -77,19 +77,14 @@ def seeded_rank(
 ) -> tuple[DataFrame, int]:
     """Return ``(df with rank_col = 1..n, n)`` in a seeded order; see the module notes.
 
-    The order is ``(hash, columns)``, whatever the number of buckets.
-    Identical rows hash alike and sort next to each other, so they take
-    consecutive ranks; which copy takes which of those ranks cannot be told
-    apart, and the multiset of (row, rank) pairs is fully determined.
+    The order is that of the rows' hashes, whatever the number of buckets.
     """
     cols = list(df.columns)
     n = df.count() if rows is None else rows
-    keyed, _ = _keyed(df, seed, purpose, n, rows_per_bucket)
-    # The bucket table has at most _MAX_BUCKETS rows, so broadcasting it is bounded.
+    keyed = _keyed(df, seed, purpose).withColumn("_bucket", _bucket(n, rows_per_bucket))
     offsets = _bucket_offsets(keyed).select("_bucket", "_start")
-    within = Window.partitionBy("_bucket").orderBy("_h", *cols)
-    ranked = keyed.repartition("_bucket").withColumn("_pos", F.row_number().over(within))
-    ranked = ranked.join(F.broadcast(offsets), "_bucket")
+    within = Window.partitionBy("_bucket").orderBy("_h", "_h2")
+    ranked = keyed.withColumn("_pos", F.row_number().over(within)).join(offsets, "_bucket")
     return ranked.select(*cols, (F.col("_start") + F.col("_pos")).cast("long").alias(rank_col)), n
 
 
@@ -104,10 +99,8 @@ def seeded_choice(
 ) -> DataFrame:
     """Flag exactly the ``k`` rows that come first in the seeded order of :func:`seeded_rank`.
 
-    Only the rows of the one bucket where the k-th row falls are sorted:
-    rows of earlier buckets are chosen and rows of later buckets are not, so
-    no shuffle of the whole input is needed.  The chosen rows are the same
-    as ``seeded_rank(...) <= k``.
+    The bucket table tells where the k-th row falls; only that bucket is
+    sorted, and one pass flags all rows up to the k-th row's hashes.
     """
     cols = list(df.columns)
     n = df.count() if rows is None else rows
@@ -115,29 +108,18 @@ def seeded_choice(
         return df.withColumn(flag, F.lit(False))
     if k >= n:
         return df.withColumn(flag, F.lit(True))
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        # Too few input splits for the narrow branches to run in parallel: the
-        # ranked form's shuffle by bucket spreads the work, with the same rows.
-        ranked, _ = seeded_rank(df, seed, purpose, rows=n, rows_per_bucket=rows_per_bucket)
-        return ranked.select(*cols, (F.col("_rank") <= k).alias(flag))
-    keyed, _ = _keyed(df, seed, purpose, n, rows_per_bucket)
-    edge = (
-        _bucket_offsets(keyed)
-        .where((F.col("_start") < k) & (F.col("_start") + F.col("_size") >= k))
-        .select("_bucket", "_start")
-        .first()
-    )
-    b, need = edge["_bucket"], k - edge["_start"]
-    below = keyed.where(F.col("_bucket") < b).withColumn(flag, F.lit(True))
-    above = keyed.where(F.col("_bucket") > b).withColumn(flag, F.lit(False))
-    within = Window.partitionBy("_bucket").orderBy("_h", *cols)
-    boundary = (
-        keyed.where(F.col("_bucket") == b)
-        .withColumn("_pos", F.row_number().over(within))
-        .withColumn(flag, F.col("_pos") <= need)
-        .drop("_pos")
+    keyed = _keyed(df, seed, purpose)
+    bucketed = keyed.select("_h", "_h2", _bucket(n, rows_per_bucket).alias("_bucket"))
+    edge = _bucket_offsets(bucketed).where(F.col("_start") < k).orderBy(F.desc("_start")).first()
+    last = (
+        bucketed.where(F.col("_bucket") == edge["_bucket"])
+        .orderBy("_h", "_h2")
+        .limit(k - edge["_start"])
+        .agg(F.max(F.struct("_h", "_h2")).alias("last"))
+        .first()["last"]
     )
-    return below.unionByName(above).unionByName(boundary).select(*cols, flag)
+    first = (F.col("_h") < last["_h"]) | ((F.col("_h") == last["_h"]) & (F.col("_h2") <= last["_h2"]))
+    return keyed.select(*cols, first.alias(flag))
 
 
 def test_rows(n: int, fraction: float = TEST_FRACTION) -> int:

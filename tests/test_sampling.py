@@ -126,3 +126,12 @@ def test_choice_equals_rank_threshold_for_any_bucket_size(spark, small):
             chosen = smp.seeded_choice(source, 1234, 5, "check", rows=n, rows_per_bucket=per_bucket)
             assert _multiset(chosen.where("_chosen").drop("_chosen")) == want
             assert chosen.count() == n
+
+
+def test_copies_of_a_row_split_between_the_parts(spark):
+    # Made-up rows: 200 pairs of copies.
+    rows = spark.range(200).union(spark.range(200))
+    split = smp.train_test_split(rows, seed=3)
+    apart = split.groupBy("id").agg(F.count_distinct("part").alias("n")).where("n = 2").count()
+    assert 45 < apart < 105  # 2 * 0.25 * 0.75 of them are expected to
+    assert split.where("part = 'test'").count() == 100
