@@ -95,11 +95,12 @@ def attach_count_tables(
     df: DataFrame,
     tables: Sequence[tuple[Sequence[str], Mapping[str, Sequence[str]]]],
     value: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach several count tables, each aggregated from ``df`` itself, one join per table."""
+    """Attach several count tables, each aggregated from ``source`` (default ``df``) itself, one join per table."""
     out = df
     for keys, counts in tables:
-        out = attach_counts(out, list(keys), counts, value, source=df)
+        out = attach_counts(out, list(keys), counts, value, source=df if source is None else source)
     return out
 
 

@@ -48,6 +48,7 @@ def features_final(
     keep_before: Sequence[str] = (),
     keep_after: Sequence[str] = (),
     wrap_counts: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """The 14 final features of each click, in model order.
 
@@ -55,12 +56,13 @@ def features_final(
     features (the label for training; ``click_id, ip`` and ``click_time`` for
     scoring).  With ``wrap_counts`` the seven counts are narrowed to unsigned
     16 bits, wrapping on overflow, for consumers that store counts in 16 bits.
+    Counts are taken over ``source`` when given, else over ``clicks``.
     """
     parts = calendar_parts("click_time")
     df = clicks
     for name, expr in parts.items():
         df = df.withColumn(name, expr)
-    df = attach_count_tables(df, _FINAL_COUNT_TABLES)
+    df = attach_count_tables(df, _FINAL_COUNT_TABLES, source=source)
     if wrap_counts:
         for c in FINAL_COUNTS:
             df = df.withColumn(c, wrap_unsigned(c, 16))

@@ -8,8 +8,12 @@ is seeded.
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -19,7 +23,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshield.config import FINAL_FEATURES, LABEL, PREDICTION, VECTOR_COLUMN
@@ -142,10 +146,29 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save the fitted pipeline over any previous one at ``path``."""
-    model.write().overwrite().save(path)
+    """Make ``model`` the current one under ``path``, in place of any earlier one.
+
+    Each save has a folder of its own, listed in ``{path}/versions`` once it is
+    complete, so readers never meet a half-written model and none is deleted.
+    """
+    spark = SparkSession.getActiveSession()
+    name = f"model-{uuid.uuid4().hex}"
+    model.save(os.path.join(path, name))
+    saved = spark.createDataFrame([(name, time.time_ns())], "name string, saved_at long")
+    saved.coalesce(1).write.mode("append").parquet(os.path.join(path, "versions"))
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline."""
-    return PipelineModel.load(path)
+    """Load the pipeline last saved under ``path``."""
+    versions = SparkSession.getActiveSession().read.parquet(os.path.join(path, "versions"))
+    return PipelineModel.load(os.path.join(path, versions.orderBy(F.desc("saved_at")).first()["name"]))
+
+
+def is_saved(path: str) -> bool:
+    """Whether a model has been saved under ``path``."""
+    try:
+        return not SparkSession.getActiveSession().read.parquet(os.path.join(path, "versions")).isEmpty()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False

@@ -187,7 +187,7 @@ def downsample(
     rows with ``part = 'train'``.  Fails when the training part has no
     positive or more positives than negatives.
     """
-    split = train_test_split(df, seed, fraction, part_col, rows=rows).persist()
+    split = train_test_split(df, seed, fraction, part_col, rows=rows)
     train = split.where(F.col(part_col) == "train").drop(part_col)
     p, q = class_sizes(train, label)
     if p == 0:
@@ -208,7 +208,7 @@ def upsample(
     rows: int | None = None,
 ) -> DataFrame:
     """Split, keep every training negative and replace the positives with as many draws with replacement."""
-    split = train_test_split(df, seed, fraction, part_col, rows=rows).persist()
+    split = train_test_split(df, seed, fraction, part_col, rows=rows)
     train = split.where(F.col(part_col) == "train").drop(part_col)
     p, q = class_sizes(train, label)
     if p == 0:

@@ -14,9 +14,9 @@ Nearest neighbours are found without comparing all pairs:
   (anything outside the surrounding cells is farther than ``s``); the other
   points go to the next round with ``s`` doubled.
 
-Dense regions finish at small ``s`` with few candidates each, and sparse
-points finish once the cells are wide enough; no round pairs a crowded
-region with itself.  Draws come from seeded hashes of the draw number, so
+The first ``s`` is the widest at which cells hold few points, however the ids
+cluster, so compared pairs grow in line with the points.  Dense regions finish
+there, and sparse points once the cells are wide enough.  Draws come from seeded hashes of the draw number, so
 the output does not depend on partitioning.
 """
 
@@ -33,14 +33,28 @@ from clickshield.operators.sampling import seeded_rank
 from clickshield.session import cut_lineage
 
 _UNIT = float(1 << 53)
+CELL_POINTS = 16
 
 
 def _cells(df: DataFrame, cols: Sequence[str], size: int, prefix: str) -> list[Column]:
     return [F.floor(F.col(c) / F.lit(size)).cast("long").alias(f"{prefix}{i}") for i, c in enumerate(cols)]
 
 
+def start_cell(vectors: DataFrame, cols: Sequence[str], widest: int) -> int:
+    """The largest power of two at which a vector shares its cell with ``CELL_POINTS`` vectors at most, on average.
+
+    Distinct whole-numbered vectors are alone in cells of size 1, so there always is one.
+    """
+    sizes = [1 << i for i in range(widest.bit_length() + 1)]
+    placed = vectors.select(*cols, F.explode(F.array(*[F.lit(size) for size in sizes])).alias("_size"))
+    cells = placed.groupBy("_size", *[F.floor(F.col(c) / F.col("_size")).alias(f"_c{i}") for i, c in enumerate(cols)]).count()
+    crowding = cells.groupBy("_size").agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("_shared"))
+    return crowding.where(F.col("_shared") <= CELL_POINTS).agg(F.max("_size")).first()[0] or 1
+
+
 def nearest_neighbours(
-    points: DataFrame, cols: Sequence[str], k: int, weighted: bool, start_size: int | None = None
+    points: DataFrame, cols: Sequence[str], k: int, weighted: bool, start_size: int | None = None,
+    enough: int | None = None,
 ) -> DataFrame:
     """Neighbour slots of every distinct vector: ``cols``, ``slot`` (1..k) and ``n_<col>`` for the neighbour.
 
@@ -50,6 +64,9 @@ def nearest_neighbours(
     copies, ties broken by the vectors' column order.  Without it each
     distinct vector is one point and copies of the query vector are not
     neighbours; a vector with fewer than ``k`` other vectors gets them all.
+
+    The search for a vector ends once its ``enough`` nearest (default ``k``) are
+    certain.  With fewer than ``k`` it may return fewer slots, always the nearest.
     """
     cols = list(cols)
     vectors = cut_lineage(points.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w")), "vectors")
@@ -58,12 +75,10 @@ def nearest_neighbours(
     offsets = F.array(
         *[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(combo)]) for combo in itertools.product((-1, 0, 1), repeat=len(cols))]
     )
-    if start_size is None:
-        # About k points per cell if the vectors were spread evenly over their span.
-        start_size = int(widest * (k / max(1, vectors.count())) ** (1.0 / len(cols)))
+    enough = k if enough is None else enough
     pending = vectors.select(*cols, "_w")
     slots = None
-    size = max(1, start_size)
+    size = start_size or start_cell(vectors, cols, widest)
     while True:
         last = size > widest
         data = vectors.select(*[F.col(c).alias(f"n_{c}") for c in cols], F.col("_w").alias("_nw"), *_cells(vectors, cols, size, "_c"))
@@ -79,22 +94,26 @@ def nearest_neighbours(
         own = (F.col("_w") - 1) if weighted else F.lit(0)
         weight = F.col("_nw") if weighted else F.lit(1)
         order = Window.partitionBy(*cols).orderBy("_d2", *[f"n_{c}" for c in cols])
-        ranked = pairs.withColumn("_own", own.cast("long")).withColumn(
+        # Each other vector fills a slot at least, so the nearest k suffice.
+        nearest = pairs.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= k).drop("_at")
+        ranked = nearest.withColumn("_own", own.cast("long")).withColumn(
             "_cum", F.col("_own") + F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, 0))
         ).withColumn("_before", F.col("_cum") - weight)
         ranked = cut_lineage(ranked, "candidates")
-        # Distance at which the k slots are filled, per query vector.
-        filled = ranked.where((F.col("_cum") >= k) & (F.col("_before") < k)).select(*cols, F.col("_d2").alias("_dk"))
+        # Distance at which enough slots are filled, per query vector.
+        filled = ranked.where((F.col("_cum") >= enough) & (F.col("_before") < enough)).select(*cols, F.col("_d2").alias("_dk"))
         status = pending.select(*cols, ((F.col("_w") - 1) if weighted else F.lit(0)).alias("_own0")).join(
             filled, cols, "left"
         )
         done = status.where(
-            (F.col("_own0") >= k)
+            (F.col("_own0") >= enough)
             | (F.col("_dk").isNotNull() & (F.col("_dk") <= F.lit(size) * F.lit(size)))
             | F.lit(last)
         ).select(*cols)
         done = cut_lineage(done, "answered")
-        taken = ranked.join(done, cols, "left_semi").where(F.col("_before") < k)
+        taken = ranked.join(done, cols, "left_semi").where(
+            (F.col("_before") < k) & ((F.col("_d2") <= F.lit(size) * F.lit(size)) | F.lit(last))
+        )
         other_slots = taken.select(
             *cols, *[f"n_{c}" for c in cols],
             F.explode(F.sequence(F.col("_before") + 1, F.least(F.col("_cum"), F.lit(k)))).alias("slot"),
@@ -130,8 +149,9 @@ def smote(
 
     Output: ``cols`` as doubles, the label, and ``synthetic``.  With
     ``weighted`` the neighbours are the exact k nearest other positive rows
-    (fails with fewer than k + 1 positives); otherwise the nearest distinct
-    vectors, and positives without any neighbour are never drawn as ``x``.
+    (fails with fewer than k + 1 positives).  Otherwise they are one to k of the
+    nearest distinct vectors, which takes fewer rounds of the search, and
+    positives without any neighbour are never drawn as ``x``.
     """
     cols = list(cols)
     positives = train.where(F.col(label) == 1).select(*cols)
@@ -148,7 +168,7 @@ def smote(
     wanted = q - p
     if wanted <= 0:
         return original
-    slots = cut_lineage(nearest_neighbours(positives, cols, k, weighted), "neighbours")
+    slots = cut_lineage(nearest_neighbours(positives, cols, k, weighted, enough=k if weighted else 1), "neighbours")
     counts = slots.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
     usable = positives.join(counts, cols)  # positives whose vector has at least one neighbour
     ranked, n = seeded_rank(usable.select(*cols), seed, "smote-x")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +37,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df, name: str = "stage"):
+def cut_lineage(df, name: str = "stage", by: Sequence[str] = ()):
     """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame reading it back.
 
     A written table survives the loss of executors (cached blocks do not) and
-    is columnar, so later scans prune columns and push filters down.
+    is columnar, so later scans prune columns and push filters down.  Each
+    value of the columns ``by`` gets a folder of its own, so filters on them
+    read no other rows.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(by) or None)
     return df.sparkSession.read.parquet(path)

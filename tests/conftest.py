@@ -51,6 +51,11 @@ def medium() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 def duck_rows(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:

@@ -7,10 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from clickshield.config import FINAL_FEATURES
+from clickshield.config import FINAL_FEATURES, TRAINING_REQUIRED
 from clickshield.operators import models
+from clickshield.operators.features import features_final
 from clickshield.plans import experiments as ex
 from clickshield.plans import jobs
+from clickshield.sources.csv_files import write_csv
 from clickshield.sources.tables import labelled_clicks, unlabelled_clicks
 
 
@@ -72,3 +74,43 @@ def test_feature_importances_cover_the_vector(spark, small):
     assert [r.feature for r in out] == FINAL_FEATURES
     assert abs(sum(r.importance for r in out) - 1.0) < 1e-9
     assert all(r.importance >= 0 for r in out)
+
+
+def test_second_save_replaces_the_model(spark, small):
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    assert not models.is_saved(path)
+    train = jobs.training_table(jobs.prepare_training(labelled_clicks(spark, small))[0].where("part = 'train'"))
+    for seed in (1, 2):
+        fitted = models.fit_pipeline(train, seed)
+        models.save_model(fitted, path)
+        assert models.load_model(path).stages[-1].toDebugString == fitted.stages[-1].toDebugString
+    assert models.is_saved(path)
+
+
+def test_second_scoring_replaces_the_prediction_table(spark, small):
+    first = jobs.score_job_table(spark, small).count()
+    again = jobs.score_job_table(spark, small)
+    assert again.columns == jobs.PREDICTION_COLUMNS
+    assert again.count() == spark.table("click_predictions").count() == first
+
+
+def test_training_counts_cover_all_valid_clicks(spark, small):
+    clicks = labelled_clicks(spark, small)
+    balanced, read, set_aside = jobs.prepare_training(clicks)
+    every = features_final(clicks.dropna(subset=TRAINING_REQUIRED), keep_after=["is_attributed"])
+    assert read - set_aside == every.count()
+    assert balanced.select(every.columns).exceptAll(every).isEmpty()
+
+
+def test_exported_clicks_train_the_model(spark, small):
+    folder = tempfile.mkdtemp(prefix="export-")
+    write_csv(labelled_clicks(spark, small), os.path.join(folder, "clicks"))
+    result = jobs.train_job_csv(spark, os.path.join(folder, "clicks"), os.path.join(folder, "model"))
+    expected = jobs.train_job(labelled_clicks(spark, small), None)
+    assert (result.rows_read, result.rows_set_aside, result.test_rows, result.train_rows) == (
+        expected.rows_read, expected.rows_set_aside, expected.test_rows, expected.train_rows)
+
+
+def test_production_model_reaches_its_auc(spark, large):
+    result = jobs.train_job(labelled_clicks(spark, large), None)
+    assert result.auc >= 0.75

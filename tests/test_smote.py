@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from clickshield.config import RAW_IDS
-from clickshield.operators.smote import nearest_neighbours, smote
+from clickshield.operators.smote import nearest_neighbours, smote, start_cell
 from clickshield.plans import experiments as ex
 from clickshield.sources.tables import labelled_clicks
 
@@ -40,6 +40,34 @@ def test_neighbours_match_brute_force(spark):
         assert _slots(nearest_neighbours(df, ["a", "b"], 5, weighted, start_size=1), ["a", "b"]) == _brute_slots(pts, 5, weighted)
 
 
+def test_search_starts_with_few_vectors_in_a_cell(spark):
+    # Made-up vectors: a dense square, and one far away that widens the span.
+    pts = [(x, y) for x in range(40) for y in range(40)] + [(1_000_000, 0)]
+    df = spark.createDataFrame(pts, "a long, b long")
+    assert start_cell(df, ["a", "b"], 1_000_000) == 4
+
+
+def test_early_ended_search_gives_the_nearest(spark):
+    rng = np.random.default_rng(4)
+    pts = list({tuple(int(x) for x in rng.integers(0, 60, 2)) for _ in range(150)})  # made up for the test
+    df = spark.createDataFrame(pts, "a long, b long")
+    found = _slots(nearest_neighbours(df, ["a", "b"], 5, False, enough=1), ["a", "b"])
+    brute = _brute_slots(pts, 5, False)
+    assert set(found) == set(pts)
+    assert all(own and own == brute[v][:len(own)] for v, own in found.items())
+
+
+def test_approximate_smote_balances_classes_between_near_positives(spark, small):
+    out = ex.approx_smote(spark, small)
+    classes = {r.is_attributed: r["count"] for r in out.groupBy("is_attributed").count().collect()}
+    assert classes[0] == classes[1]
+    train = ex._smote_training_part(labelled_clicks(spark, small))
+    pos = [tuple(r) for r in train.where("is_attributed = 1").select(*RAW_IDS).collect()]
+    segments = [(np.array(x, float), np.array(y, float)) for x, near in _brute_slots(pos, 20, False).items() for y in near]
+    for r in out.where("synthetic").collect():
+        assert any(_on_segment(np.array([r[c] for c in RAW_IDS]), x, y) for x, y in segments)
+
+
 def test_smote_rows_lie_between_a_positive_and_its_neighbour(spark, small):
     out = ex.smote_training_set(spark, small)
     classes = {(r.is_attributed, r.synthetic): r["count"] for r in out.groupBy("is_attributed", "synthetic").count().collect()}
