@@ -21,7 +21,8 @@ repeated texts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from clickshield.session import cut_lineage
 
 PHRASE = 8  # words in an anchor
+PORTION = 1_000_000  # characters whose words are compared at a time, beyond the last text's
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,24 +42,54 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all runs of ``length`` words, from the hashes of the words."""
-    out = np.zeros(max(0, len(words) - length + 1), np.uint64)
-    for at in range(length):
-        out = out * FACTOR + words[at:at + len(out)]
-    out ^= out >> np.uint64(31)
-    return out * FACTOR
+    """Hashes of all runs of ``length`` words, from the hashes of the words; a run's comes from those of its halves."""
 
+    def joined(length: int) -> np.ndarray:
+        if length == 1:
+            return words
+        half = length // 2
+        runs = joined(half)
+        runs = runs[:-half] * np.uint64(pow(int(FACTOR), half, 1 << 64)) + runs[half:]
+        return runs[:-1] * FACTOR + words[length - 1:] if length % 2 else runs
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    if len(words) < length:
+        return np.zeros(0, np.uint64)
+    out = joined(length)
+    return (out ^ out >> np.uint64(31)) * FACTOR
 
 
-def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, its anchor's place and hash: the lowest, and of equal ones the first."""
-    phrases = run_hashes(words, min(PHRASE, window))
-    width = window - min(PHRASE, window) + 1
-    places = np.lib.stride_tricks.sliding_window_view(phrases, width).argmin(1) + np.arange(len(words) - window + 1)
-    return places, phrases[places]
+def extremes(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
+    """``choose`` (minimum or maximum) over each run of ``width`` values."""
+    size = 1
+    while size * 2 <= width:
+        values, size = choose(values[:-size], values[size:]), size * 2
+    rest = width - size
+    return choose(values[:-rest], values[rest:]) if rest else values
+
+
+class Words:
+    """The words of several texts in a row, as hashes; ``owner`` and ``place`` tell each one's text and place in it."""
+
+    def __init__(self, texts: Iterable[str | None]):
+        split = [split_words(text) for text in texts]
+        counts = np.array([len(own) for own in split])
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, counts.sum())
+        self.owner = np.repeat(np.arange(len(split)), counts)
+        self.place = np.arange(len(self.owner)) - np.repeat(counts.cumsum() - counts, counts)
+
+    def anchors(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All phrases' hashes, each window's anchor (the lowest in it), and which windows lie in one text."""
+        phrases = run_hashes(self.hashes, min(PHRASE, window))
+        lowest = extremes(phrases, window - min(PHRASE, window) + 1, np.minimum)
+        return phrases, lowest, self.owner[:len(lowest)] == self.owner[window - 1:]
+
+
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches' rows in portions of about ``PORTION`` characters of text."""
+    for batch in batches:
+        ends = batch["text"].str.len().cumsum()
+        for _, rows in batch.groupby((ends // PORTION).to_numpy(), sort=False):
+            yield rows
 
 
 def covered(starts: np.ndarray, count: int, window: int) -> np.ndarray:
@@ -75,21 +107,24 @@ def find_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     """
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                words = split_words(text)
-                if len(words) >= window:
-                    places, hashes = window_anchors(word_hashes(words), window)
-                    found, counts = np.unique(hashes[np.unique(places, return_index=True)[1]], return_counts=True)
-                    yield pd.DataFrame({"key": key, "anchor": found.view(np.int64), "n": counts})
+        for rows in portions(batches):
+            words = Words(rows["text"])
+            if len(words.hashes) >= window:
+                phrases, lowest, whole = words.anchors(window)
+                # A phrase is an anchor if it equals the highest anchor of the windows around it.
+                around = np.pad(np.where(whole, lowest, 0), len(phrases) - len(lowest))
+                at = np.flatnonzero(extremes(around, len(phrases) - len(lowest) + 1, np.maximum) == phrases)
+                found = pd.DataFrame({"key": rows["key"].to_numpy()[words.owner[at]], "anchor": phrases[at].view(np.int64)})
+                yield found.groupby(["key", "anchor"], sort=False).size().reset_index(name="n")
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text, copies, recurring in zip(batch["key"], batch["text"], batch["copies"], batch["anchors"]):
-                words = word_hashes(split_words(text))
-                _, hashes = window_anchors(words, window)
-                at = np.flatnonzero(np.isin(hashes.view(np.int64), recurring))
-                yield pd.DataFrame({"key": key, "start": at, "hash": run_hashes(words, window)[at].view(np.int64), "n": copies})
+        for rows in portions(batches):
+            words = Words(rows["text"])
+            _, lowest, whole = words.anchors(window)
+            at = np.flatnonzero(whole & np.isin(lowest.view(np.int64), np.concatenate(rows["anchors"].to_list())))
+            own = words.owner[at]
+            yield pd.DataFrame({"key": rows["key"].to_numpy()[own], "start": words.place[at],
+                                "hash": run_hashes(words.hashes, window)[at].view(np.int64), "n": rows["copies"].to_numpy()[own]})
 
     rows = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("key"))
     places = cut_lineage(rows.select("key", "text").mapInPandas(anchors, "key long, anchor long, n long"), "anchors")
