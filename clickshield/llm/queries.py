@@ -54,7 +54,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token files, read back: each document's place, length and checksum."""
     files = token_files.write_token_files(table(spark, folder, "documents"), work_dir(spark, "token-files"),
-                                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                                          remembered=350_000)
     return token_files.read_token_files(files)
 
 

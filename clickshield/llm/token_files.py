@@ -36,7 +36,6 @@ from tokenizers import Tokenizer
 from clickshield.session import cut_lineage
 
 BATCH = 256  # sequences in a record batch
-WORDS, PIECES = 100_000, 200_000  # encoded words, and pieces of them, that a Python worker remembers twice over
 PIECE = re.compile(r"[ \n]*(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?!\w)|[^ \n]+)|[ \n]+")
 LETTERS = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 #: Byte-level vocabularies show bytes that don't print as the characters from 256 on.
@@ -71,12 +70,12 @@ class Encoder:
     feeds, or with one of the tokenizer's special strings, are encoded as a whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.whole = [*OTHER_SPACE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
-        self.pieces = Remembered(self._piece, PIECES)
-        self.words = Remembered(self._word, WORDS)
+        self.pieces = Remembered(self._piece, 2 * remembered)
+        self.words = Remembered(self._word, remembered)
 
     def _all(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
@@ -105,9 +104,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int) -> Encoder:
     """The encoder of this Python worker, which later tasks use again."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -135,11 +134,16 @@ def as_batch(ids: np.ndarray, ended: list[tuple[int | None, int]], length: int,
         pa.ListArray.from_arrays(offsets, pa.array((ends - 1) % length + 1, pa.int32()))], schema=schema)
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
-    """Write the corpus under ``folder``; returns ``part, path, n_tokens, n_documents`` of each file, in order of ``part``."""
+def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, length: int = 2048, end_id: int = 0,
+                      remembered: int = 100_000) -> DataFrame:
+    """Write the corpus under ``folder``; returns ``part, path, n_tokens, n_documents`` of each file, in order of ``part``.
+
+    A Python worker remembers up to twice ``remembered`` encoded words, and twice as many pieces of words: more take
+    memory and save time.
+    """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer_file)
+        encode = encoder(tokenizer_file, remembered)
         schema, writer, total, rows = batch_schema(length, encode.kind), None, 0, 0
         held: list[np.ndarray] = []
         ended: list[tuple[int | None, int]] = []
