@@ -221,15 +221,13 @@ def near_duplicates(documents: DataFrame, width: int = 4, radius: int = 4) -> Da
 
 
 def keep_one(documents: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
-    """The documents without near duplicates: the row with the smallest doc_id of each component stays.
+    """The documents without near duplicates: of each component, the row with the smallest doc_id stays.
 
-    Of rows that repeat a doc_id, one stays.  Rows without a doc_id stay unless
-    their component has a document with one.
+    Rows without a doc_id come last; rows that tie may take each other's place.
     """
-    found = cut_lineage(near_duplicates(documents, width, radius), "duplicates")
-    ids = found.where("doc_id is not null").groupBy("doc_id").agg(
-        F.count("*").alias("n"), F.min("component_id").alias("component_id"))
-    left = documents.join(ids.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
-    again = ids.where("n > 1 and doc_id = component_id").select("doc_id")
-    once = left.join(again, "doc_id", "left_anti")
-    return once.union(left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns)
+    # Written, so that rows keep their numbers.
+    rows = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    found = near_duplicates(rows.select(place.alias("doc_id"), "text"), width, radius)
+    kept = found.where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").select(documents.columns)
