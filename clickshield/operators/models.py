@@ -1,8 +1,8 @@
-"""Classifiers on ``pyspark.ml``: the production forest and the five compared models.
+"""Classifiers: the production forest and the five compared models.
 
-All estimators read the features packed by :func:`assembler` into
-``feature_vector`` (unscaled, unencoded, fixed order) and the label as a
-double.  Settings follow the project's models; every model that takes a seed
+All but the boosted trees come from ``pyspark.ml`` and read the features packed by
+:func:`assembler` into ``feature_vector`` (unscaled, unencoded, fixed order) and
+the label as a double.  Settings follow the project's models; every model that takes a seed
 is seeded.
 """
 
@@ -17,7 +17,6 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshield.config import FINAL_FEATURES, LABEL, PREDICTION, VECTOR_COLUMN
+from clickshield.operators.boosting import BoostedTreesClassifier
 
 MODEL_NAMES = ["decision_tree", "random_forest", "logistic_regression", "linear_svm", "boosted_trees"]
 
@@ -76,17 +76,13 @@ def linear_svm(train_rows: int) -> LinearSVC:
     )
 
 
-def boosted_trees(seed: int, rounds: int = 1000) -> GBTClassifier:
+def boosted_trees(seed: int, features: Sequence[str] = FINAL_FEATURES, rounds: int = 1000) -> BoostedTreesClassifier:
     """Logistic boosting: rate 0.1, ``rounds`` rounds, depth 15, row and feature sampling 0.8."""
-    return GBTClassifier(
-        featuresCol=VECTOR_COLUMN, labelCol=LABEL, lossType="logistic", stepSize=0.1, maxIter=rounds,
-        maxDepth=15, maxBins=TREE_BINS, subsamplingRate=0.8, featureSubsetStrategy="0.8", minInfoGain=0.0,
-        seed=seed,
-    )
+    return BoostedTreesClassifier(features, seed, rounds, rate=0.1, depth=15, row_share=0.8, feature_share=0.8, bins=TREE_BINS)
 
 
 def estimator(name: str, seed: int, train_rows: int):
-    """The compared model called ``name`` with its settings."""
+    """The compared ``pyspark.ml`` model called ``name`` with its settings."""
     if name == "decision_tree":
         return decision_tree(seed)
     if name == "random_forest":
@@ -95,8 +91,6 @@ def estimator(name: str, seed: int, train_rows: int):
         return logistic_regression(train_rows)
     if name == "linear_svm":
         return linear_svm(train_rows)
-    if name == "boosted_trees":
-        return boosted_trees(seed)
     raise ValueError(f"unknown model {name!r}")
 
 

@@ -21,12 +21,12 @@ def test_compared_model_settings(spark):
     assert tree.getImpurity() == "gini" and tree.getMaxDepth() == 30
     forest = models.random_forest(27)
     assert forest.getNumTrees() == 50 and forest.getFeatureSubsetStrategy() == "sqrt"
-    assert tree.getMaxBins() == forest.getMaxBins() == models.boosted_trees(27).getMaxBins() == 500
+    assert tree.getMaxBins() == forest.getMaxBins() == models.boosted_trees(27).bins == 500
     lr = models.logistic_regression(200)
     assert abs(lr.getRegParam() - 1 / 200) < 1e-12 and lr.getElasticNetParam() == 0.0 and not lr.getStandardization()
     gbt = models.boosted_trees(27)
-    assert (gbt.getMaxIter(), gbt.getMaxDepth(), gbt.getStepSize()) == (1000, 15, 0.1)
-    assert gbt.getSubsamplingRate() == 0.8 and gbt.getFeatureSubsetStrategy() == "0.8"
+    assert (gbt.rounds, gbt.depth, gbt.rate, gbt.seed) == (1000, 15, 0.1, 27)
+    assert gbt.row_share == gbt.feature_share == 0.8 and gbt.min_weight == 1.0
     prod = models.production_forest(1)
     assert (prod.getNumTrees(), prod.getMaxBins(), prod.getMaxDepth()) == (10, 500, 5)
 
@@ -114,3 +114,9 @@ def test_exported_clicks_train_the_model(spark, small):
 def test_production_model_reaches_its_auc(spark, large):
     result = jobs.train_job(labelled_clicks(spark, large), None)
     assert result.auc >= 0.75
+
+
+def test_compared_tree_models_reach_their_auc(spark, large):
+    prep = ex.prepare_final(labelled_clicks(spark, large))
+    found = {r.model: r.auc for r in ex.compare_models(spark, prep, names=["decision_tree", "random_forest", "boosted_trees"]).collect()}
+    assert found["decision_tree"] >= 0.7 and found["random_forest"] >= 0.75 and found["boosted_trees"] >= 0.7
