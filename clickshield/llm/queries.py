@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickshield.llm import (contamination, hilbert, language, main_text, mixing, passages, simhash, token_files, topk,
-                             toxicity)
+                             toxicity, whitening)
 from clickshield.session import work_dir
 
 
@@ -96,3 +96,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity.score_toxicity(documents, learned_toxicity(documents, table(spark, folder, "labels")))
     return found.select("doc_id", F.coalesce(id_share("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every vector."""
+    return whitening.whiten_embeddings(table(spark, folder, "embeddings"))
