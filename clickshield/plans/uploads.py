@@ -60,7 +60,7 @@ def resume_upload_loads(spark: SparkSession, folder: str) -> DataFrame:
     up.resume_loads(spark, uploads, lines, database, ledger, max_uploads=max(1, total // 2))
     while up.resume_loads(spark, uploads, lines, database, ledger) > 0:
         pass
-    return up.loaded_rows(spark, database, ledger)
+    return up.loaded_rows(spark, ledger)
 
 
 def export_table_csv(spark: SparkSession, folder: str) -> DataFrame:

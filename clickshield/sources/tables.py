@@ -39,6 +39,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def folder_pattern(folder: str, name: str) -> str:
+    """:func:`table_path` as a pattern, so that a stream takes a table that is one file as well as a folder of files."""
+    return os.path.join(folder, f"{{{name}.parquet}}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored Parquet table; filters and projections push into the scan."""
     return spark.read.parquet(table_path(folder, name))

@@ -87,7 +87,7 @@ def test_resumed_loads_land_each_file_once(spark):
     assert up.resume_loads(spark, uploads, lines, db, ledger, max_uploads=1) == 1
     assert up.resume_loads(spark, uploads, lines, db, ledger) == 2
     assert up.resume_loads(spark, uploads, lines, db, ledger) == 0
-    rows = sorted((r.table, r.upload_id, r.line_no, r.ip, r.click_id) for r in up.loaded_rows(spark, db, ledger).collect())
+    rows = sorted((r.table, r.upload_id, r.line_no, r.ip, r.click_id) for r in up.loaded_rows(spark, ledger).collect())
     assert rows == [("batch", 3, 2, 1, 9), ("clicks", 1, 2, 1, None)]
 
     db2 = up.fresh_database(spark, tempfile.mkdtemp(prefix="append-"), "t_append")
@@ -112,5 +112,38 @@ def test_loads_that_stop_and_go_on_keep_all_rows(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     while up.resume_loads(spark, sent, lines, database, ledger, max_uploads=1):
         pass
-    found = {(r.table, r.upload_id, r.click_id) for r in up.loaded_rows(spark, database, ledger).collect()}
+    found = {(r.table, r.upload_id, r.click_id) for r in up.loaded_rows(spark, ledger).collect()}
     assert found == {("my-clicks", u, u * 10 + n) for u in (1, 2) for n in (2, 3)}
+
+
+def test_loads_survive_a_stop_at_any_write(spark, tmp_path, monkeypatch):
+    # Made-up uploads: a file, the same again, another for the same table, and one for a table of its own.
+    sent = [(1, "a.csv", "one"), (2, "a.csv", "one"), (3, "b.csv", "one"), (4, "c.csv", "2026")]
+    uploads = _uploads(spark, [(u, dt.datetime(2026, 2, 13, u), "Online", name, table) for u, name, table in sent])
+    lines = _lines(spark, [(u, n, "h" if n == 1 else f"{name[0] == 'a' and 1 or u}{n},1,2,3,4,5,2026-02-10 07:15:32")
+                           for u, name, _ in sent for n in (1, 2, 3)])
+    expected = [("2026", 4, 42), ("2026", 4, 43), ("one", 1, 12), ("one", 1, 13), ("one", 3, 32), ("one", 3, 33)]
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    write = DataFrameWriter.parquet
+    for stop in range(4):
+        database = up.fresh_database(spark, str(tmp_path / f"loads-{stop}"), "halt")
+        ledger, left = str(tmp_path / f"ledger-{stop}"), [stop]
+
+        def stopping(self, path, *args, **kwargs):
+            left[0] -= 1
+            if left[0] == 0:
+                write(self, path, *args, **kwargs)  # the files are there, but nothing after them
+                raise KeyboardInterrupt
+            return write(self, path, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        try:
+            up.resume_loads(spark, uploads, lines, database, ledger)
+        except KeyboardInterrupt:
+            pass
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        up.resume_loads(spark, uploads, lines, database, ledger)
+        assert sorted((r.table, r.upload_id, r.click_id) for r in up.loaded_rows(spark, ledger).collect()) == expected
+        assert sorted(r.click_id for r in spark.table(f"{database}.one").collect()) == [12, 13, 32, 33]
+        assert spark.table(f"{database}.`2026`").count() == 2
