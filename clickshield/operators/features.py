@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickshield.config import EXPLORATORY_FEATURES, FINAL_COUNTS, FINAL_FEATURES, RAW_IDS
 from clickshield.functions.calendar import calendar_parts, clock_parts
 from clickshield.functions.numeric import wrap_unsigned
 from clickshield.operators.counts import attach_count_tables
+from clickshield.operators.timeline import neighbours
 
 # Final-feature counts grouped by the finest key tuple they roll up from.
 _FINAL_COUNT_TABLES = [
@@ -83,6 +84,26 @@ def features_raw(clicks: DataFrame, keep_after: Sequence[str] = ()) -> DataFrame
     return clicks.select(*RAW_IDS, *keep_after)
 
 
+USER = ["ip", "device", "os"]
+
+
+def click_gaps(clicks: DataFrame) -> DataFrame:
+    """Per click, the seconds since and until its user's neighbouring clicks, and how many share its instant.
+
+    A user is one address, device and OS.  Clicks that lack one of these, or a
+    time, belong to no user and get nulls.  Scripts that click show in short, even gaps.
+    """
+    keys = [*USER, "click_time"]
+    instants = drop_null_rows(clicks, keys).groupBy(*keys).agg(F.count("*").alias("same_instant_clicks"))
+    found = clicks.select("click_id", *keys).join(neighbours(instants, USER, "click_time"), keys, "left")
+
+    def seconds(start: str, end: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1_000_000.0)
+
+    return found.select("click_id", seconds("previous", "click_time").alias("seconds_since_previous"),
+                        seconds("click_time", "next").alias("seconds_to_next"), "same_instant_clicks")
+
+
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep rows where none of ``columns`` is null."""
     cond = F.lit(True)

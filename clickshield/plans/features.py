@@ -297,3 +297,19 @@ SELECT ip % 65536 AS ip16, CAST(count(DISTINCT ip) AS BIGINT) AS addresses, CAST
 FROM test_clicks WHERE ip IS NOT NULL
 GROUP BY ip % 65536 HAVING count(DISTINCT ip) >= 2
 """
+
+
+def click_gap_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between each scoring click and its user's neighbouring clicks, which expose automated clicking."""
+    return feat.click_gaps(unlabelled_clicks(spark, folder))
+
+
+CLICK_GAP_FEATURES_SQL = """
+WITH i AS (
+  SELECT ip, device, os, click_time, count(*) AS n, lag(click_time) OVER w AS before, lead(click_time) OVER w AS after
+  FROM test_clicks WHERE ip IS NOT NULL AND device IS NOT NULL AND os IS NOT NULL AND click_time IS NOT NULL
+  GROUP BY ip, device, os, click_time WINDOW w AS (PARTITION BY ip, device, os ORDER BY click_time))
+SELECT t.click_id, CAST(epoch_us(t.click_time) - epoch_us(i.before) AS DOUBLE) / 1000000 AS seconds_since_previous,
+       CAST(epoch_us(i.after) - epoch_us(t.click_time) AS DOUBLE) / 1000000 AS seconds_to_next, i.n AS same_instant_clicks
+FROM test_clicks t LEFT JOIN i USING (ip, device, os, click_time)
+"""
