@@ -44,22 +44,24 @@ def _any_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def count_table(
-    df: DataFrame,
-    keys: Sequence[str],
-    counts: Mapping[str, Sequence[str]],
-    value: str | None = None,
-) -> DataFrame:
-    """Aggregate ``df`` on ``keys`` and roll the result up to every subset in ``counts``.
+def tuple_counts(df: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
+    """Rows, or non-null values of ``value``, for each distinct ``keys`` tuple (nulls included), in column ``_n``."""
+    measure = F.count(F.lit(1)) if value is None else F.count(F.col(value))
+    return df.groupBy(*keys).agg(measure.alias(_N))
+
+
+def add_tuple_counts(first: DataFrame | None, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts of two sets of rows together, from the counts of each."""
+    return second if first is None else first.unionByName(second).groupBy(*keys).agg(F.sum(_N).alias(_N))
+
+
+def roll_up(base: DataFrame, keys: Sequence[str], counts: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Counts of each subset of ``keys`` in ``counts``, from the :func:`tuple_counts` of all ``keys``.
 
-    ``counts`` maps an output column name to a subset of ``keys``.  The value
-    counted is every row, or the non-null values of ``value`` when given.
     The result has one row per distinct ``keys`` tuple (nulls included, so the
     table can be joined back null-safely) and one column per count, null
     where the subset's key holds a null.
     """
-    measure = F.count(F.lit(1)) if value is None else F.count(F.col(value))
-    base = df.groupBy(*keys).agg(measure.alias(_N))
     table = base
     for name, subset in counts.items():
         subset = list(subset)
@@ -74,6 +76,20 @@ def count_table(
     return table.drop(_N)
 
 
+def count_table(
+    df: DataFrame,
+    keys: Sequence[str],
+    counts: Mapping[str, Sequence[str]],
+    value: str | None = None,
+) -> DataFrame:
+    """Aggregate ``df`` on ``keys`` and roll the result up to every subset in ``counts``.
+
+    ``counts`` maps an output column name to a subset of ``keys``.  The value
+    counted is every row, or the non-null values of ``value`` when given.
+    """
+    return roll_up(tuple_counts(df, keys, value), keys, counts)
+
+
 def attach_counts(
     df: DataFrame,
     keys: Sequence[str],
@@ -87,7 +103,11 @@ def attach_counts(
     count tables, pass the original rows as ``source`` so that each table is
     aggregated straight from the scan rather than from earlier joins.
     """
-    table = count_table(df if source is None else source, keys, counts, value)
+    return attach_table(df, count_table(df if source is None else source, keys, counts, value), keys)
+
+
+def attach_table(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a count table's columns to every row of ``df``; null keys match each other."""
     return _null_safe_join(df, table, keys)
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from clickshield.config import EXPLORATORY_FEATURES, FINAL_COUNTS, FINAL_FEATURES, RAW_IDS
 from clickshield.functions.calendar import calendar_parts, clock_parts
 from clickshield.functions.numeric import wrap_unsigned
-from clickshield.operators.counts import attach_count_tables
+from clickshield.operators.counts import attach_count_tables, attach_table, roll_up
 from clickshield.operators.timeline import neighbours
 
 # Final-feature counts grouped by the finest key tuple they roll up from.
-_FINAL_COUNT_TABLES = [
+FINAL_COUNT_TABLES = [
     (["ip", "app"], {"ip_clicks": ["ip"], "ip_app_comb_clicks": ["ip", "app"]}),
     (["app", "device"], {
         "app_clicks": ["app"],
@@ -63,13 +63,21 @@ def features_final(
     df = clicks
     for name, expr in parts.items():
         df = df.withColumn(name, expr)
-    df = attach_count_tables(df, _FINAL_COUNT_TABLES, source=source)
+    df = attach_count_tables(df, FINAL_COUNT_TABLES, source=source)
     if wrap_counts:
         for c in FINAL_COUNTS:
             df = df.withColumn(c, wrap_unsigned(c, 16))
     return df.select(*keep_before, *FINAL_FEATURES, *keep_after)
 
 
+def features_from_counts(clicks: DataFrame, tables: Sequence[DataFrame], keep_after: Sequence[str] = ()) -> DataFrame:
+    """The 14 final features with counts from ``tables``: for each of ``FINAL_COUNT_TABLES``, its tuples' counts."""
+    df = clicks.withColumns(calendar_parts("click_time"))
+    for table, (keys, counts) in zip(tables, FINAL_COUNT_TABLES):
+        df = attach_table(df, roll_up(table, keys, counts), keys)
+    return df.select(*FINAL_FEATURES, *keep_after)
+
+
 def features_exploratory(clicks: DataFrame, keep_after: Sequence[str] = ()) -> DataFrame:
     """The 12 exploratory features: raw ids, clock parts and four counts of non-null channel."""
     df = clicks

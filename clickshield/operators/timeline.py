@@ -32,14 +32,15 @@ def divided_keys(slices: DataFrame, keys: Sequence[str], *parts: Column) -> Data
     return slices.join(F.broadcast(first), list(keys)).groupBy(*keys, "_slice").agg(*parts)
 
 
-def running_totals(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """For each key and instant, the sum of ``value`` over the key's events up to and with that instant."""
-    slices = in_slices(events.groupBy(*keys, time).agg(F.sum(value).alias(value)), keys, time)
+def running_totals(events: DataFrame, keys: Sequence[str], time: str, *values: str) -> DataFrame:
+    """For each key and instant, the sums of ``values`` over the key's events up to and with that instant."""
+    slices = in_slices(events.groupBy(*keys, time).agg(*[F.sum(v).alias(v) for v in values]), keys, time)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = divided_keys(slices, keys, F.sum(value).alias("_part")).select(*keys, "_slice", F.sum("_part").over(earlier).alias("_before"))
+    before = divided_keys(slices, keys, *[F.sum(v).alias(v) for v in values]).select(
+        *keys, "_slice", *[F.sum(v).over(earlier).alias(f"_before_{v}") for v in values])
     within = Window.partitionBy("_slice", *keys).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = slices.withColumn(value, F.sum(value).over(within)).join(F.broadcast(before), [*keys, "_slice"], "left")
-    return totals.select(*keys, time, (F.col(value) + F.coalesce("_before", F.lit(0))).alias(value))
+    totals = slices.withColumns({v: F.sum(v).over(within) for v in values}).join(F.broadcast(before), [*keys, "_slice"], "left")
+    return totals.select(*keys, time, *[(F.col(v) + F.coalesce(f"_before_{v}", F.lit(0))).alias(v) for v in values])
 
 
 def neighbours(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickshield.config import LABEL, LABELLED_COLUMNS
-from clickshield.operators import blocking, metrics, quality
+from clickshield.config import FINAL_FEATURES, LABEL, LABELLED_COLUMNS
+from clickshield.operators import blocking, distributions, metrics, quality
+from clickshield.plans import features
 from clickshield.sources.tables import labelled_clicks, read_table, unlabelled_clicks
 
 PROFILED_TABLES = ["train_clicks", "test_clicks", "click_feed", "uploads", "upload_lines"]
@@ -168,3 +169,90 @@ def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
         part = quality.profile(read_table(spark, folder, name), name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def attribution_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the click each app's downloads come, to check that attribution windows are consistent."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("click_time"), F.col("attributed_time"))
+    downloads = labelled_clicks(spark, folder).where(F.col(LABEL) == 1).select("app", micros.alias("delay"))
+    seconds = 1_000_000.0
+    profile = downloads.groupBy("app").agg(
+        F.count("*").alias("downloads"), F.count_if(F.col("delay").isNull()).alias("without_time"),
+        F.count_if(F.col("delay") < 0).alias("before_click"), F.min("delay").alias("min"), F.max("delay").alias("max"))
+    found = profile.join(distributions.quantiles(downloads, "app", "delay", {"median": 50, "p90": 90, "p99": 99}), "app", "left")
+    return found.select("app", "downloads", "without_time", "before_click",
+                        *[(F.col(c) / seconds).alias(f"{c}_delay") for c in ("min", "median", "p90", "p99", "max")])
+
+
+ATTRIBUTION_DELAY_PROFILE_SQL = """
+WITH d AS (SELECT app, CAST(epoch_us(attributed_time) - epoch_us(click_time) AS DOUBLE) / 1000000 AS delay
+           FROM train_clicks WHERE is_attributed = 1)
+SELECT app, count(*) AS downloads, count(*) - count(delay) AS without_time, count(*) FILTER (delay < 0) AS before_click,
+       min(delay) AS min_delay, quantile_disc(delay, 0.5) AS median_delay, quantile_disc(delay, 0.9) AS p90_delay,
+       quantile_disc(delay, 0.99) AS p99_delay, max(delay) AS max_delay
+FROM d GROUP BY app
+"""
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature of the scoring batch has moved from the training data."""
+    found = distributions.compare_distributions(
+        features.features_final_train(spark, folder), features.features_final_score(spark, folder), FINAL_FEATURES)
+    return found.toDF("position", "feature", "train_rows", "score_rows", "train_median", "score_median", "distance")
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH t AS (UNPIVOT ({features.FEATURES_FINAL_TRAIN_SQL}) ON {", ".join(FINAL_FEATURES)} INTO NAME feature VALUE v),
+     s AS (UNPIVOT ({features.FEATURES_FINAL_SCORE_SQL}) ON {", ".join(FINAL_FEATURES)} INTO NAME feature VALUE v),
+     n AS (SELECT feature, v, sum(a) AS a, sum(b) AS b
+           FROM (SELECT feature, v, 1 AS a, 0 AS b FROM t UNION ALL SELECT feature, v, 0, 1 FROM s) GROUP BY feature, v),
+     c AS (SELECT feature, sum(a) OVER w / sum(a) OVER (PARTITION BY feature) AS a,
+                  sum(b) OVER w / sum(b) OVER (PARTITION BY feature) AS b FROM n WINDOW w AS (PARTITION BY feature ORDER BY v))
+SELECT CAST(list_position({FINAL_FEATURES}, feature) - 1 AS BIGINT) AS position, feature,
+       (SELECT count(*) FROM t WHERE t.feature = c.feature) AS train_rows, (SELECT count(*) FROM s WHERE s.feature = c.feature) AS score_rows,
+       (SELECT quantile_disc(v, 0.5) FROM t WHERE t.feature = c.feature) AS train_median,
+       (SELECT quantile_disc(v, 0.5) FROM s WHERE s.feature = c.feature) AS score_median, max(abs(a - b)) AS distance
+FROM c GROUP BY feature
+"""
+
+
+def block_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What nine blocking rules, fed with one day's clicks, would have stopped and cost on the next."""
+    clicks = labelled_clicks(spark, folder).select("ip", LABEL, F.to_date("click_time").alias("day"))
+    return blocking.backtest_rules(clicks, "day", LABEL, [10, 100, 1000], [0.9, 0.99, 1.0])
+
+
+BLOCK_RULE_BACKTEST_SQL = """
+WITH i AS (SELECT CAST(click_time AS DATE) AS day, ip, count(*) AS clicks, count(*) FILTER (is_attributed = 1) AS downloads
+           FROM train_clicks GROUP BY ALL),
+     d AS (SELECT day, lag(day) OVER (ORDER BY day) AS before, sum(clicks) AS day_clicks, sum(downloads) AS day_downloads FROM i GROUP BY day),
+     r AS (SELECT c AS min_clicks, s AS min_share FROM unnest([10, 100, 1000]) a(c), unnest([0.9, 0.99, 1.0]) b(s))
+SELECT d.day, CAST(min_clicks AS BIGINT) AS min_clicks, CAST(min_share AS DOUBLE) AS min_share, count(l.ip) AS blocked_ips,
+       CAST(coalesce(sum(n.clicks), 0) AS BIGINT) AS blocked_clicks, CAST(coalesce(sum(n.downloads), 0) AS BIGINT) AS lost_downloads,
+       CAST(day_clicks AS BIGINT) AS day_clicks, CAST(day_downloads AS BIGINT) AS day_downloads
+FROM d CROSS JOIN r
+LEFT JOIN i l ON l.day = d.before AND l.clicks >= min_clicks AND (l.clicks - l.downloads) / l.clicks >= CAST(min_share AS DOUBLE)
+LEFT JOIN i n ON n.day = d.day AND n.ip = l.ip
+WHERE before IS NOT NULL GROUP BY ALL
+"""
+
+
+def block_list_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which addresses entered or left the block list with each hour of scoring clicks."""
+    hour = F.date_trunc("hour", "click_time").cast("timestamp_ntz")
+    scored = unlabelled_clicks(spark, folder).withColumns({"prediction": stand_in_prediction(), "batch_start": hour})
+    return blocking.block_list_changes(scored, "batch_start")
+
+
+BLOCK_LIST_HISTORY_SQL = """
+WITH s AS (SELECT date_trunc('hour', click_time) AS h, ip, count(*) AS clicks, count(*) FILTER (app >= 20 OR app IS NULL) / count(*) AS share
+           FROM test_clicks GROUP BY ALL),
+     h AS (SELECT h, lag(h) OVER (ORDER BY h) AS before FROM (SELECT DISTINCT h FROM s)),
+     b AS (SELECT h.h, ip, clicks, share, false AS old FROM s JOIN h ON s.h = h.h UNION ALL SELECT h.h, ip, clicks, share, true FROM s JOIN h ON s.h = h.before),
+     m AS (SELECT h, ip, coalesce(max(clicks) FILTER (NOT old), 0) AS clicks, max(share) FILTER (NOT old) AS suspicious_share,
+                  max(share) FILTER (old) AS previous_share, coalesce(bool_or(clicks >= 10 AND share >= 0.9) FILTER (NOT old), false) AS now,
+                  coalesce(bool_or(clicks >= 10 AND share >= 0.9) FILTER (old), false) AS was
+           FROM b GROUP BY h, ip)
+SELECT h AS batch_start, ip, CASE WHEN now THEN 'entered' ELSE 'left' END AS change, clicks, suspicious_share, previous_share
+FROM m WHERE now <> was
+"""

@@ -19,6 +19,10 @@ CASES = [
     ("top_click_ips", q.TOP_CLICK_IPS_SQL),
     ("click_quality_report", q.CLICK_QUALITY_REPORT_SQL),
     ("duplicate_click_report", q.DUPLICATE_CLICK_REPORT_SQL),
+    ("attribution_delay_profile", q.ATTRIBUTION_DELAY_PROFILE_SQL),
+    ("feature_drift_report", q.FEATURE_DRIFT_REPORT_SQL),
+    ("block_rule_backtest", q.BLOCK_RULE_BACKTEST_SQL),
+    ("block_list_history", q.BLOCK_LIST_HISTORY_SQL),
 ]
 
 
