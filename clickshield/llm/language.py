@@ -88,7 +88,8 @@ def predict_language(documents: DataFrame, profiles: dict[str, dict[str, int]])
         grams = Grams()
         rows = []
         for text in texts:
-            own = ranked(count_grams(text, grams))
+            # WORD takes numbers such as ² and ½ as well; they alone are no language.
+            own = ranked(count_grams(text, grams)) if any(map(str.isalpha, text or "")) else []
             found = sorted((sum(abs(profile.get(gram, RANKS + at) - at) for at, gram in enumerate(own)), lang)
                            for lang, profile in profiles.items()) if own else []
             if not found:

@@ -86,14 +86,15 @@ def land(sizes: list[int], chances: list[float]) -> list[float]:
 
 
 def mix_sources(documents: DataFrame, weights: list[int] = [1, 2, 3], most: int = 3, seed: int = 7) -> DataFrame:
-    """``doc_id, source, row_hash, size, source_size, target, copies, taken`` of every document.
+    """``doc_id, source, row_hash, repeat, size, source_size, target, copies, taken`` of every document.
 
-    ``weights`` repeat over the sources in code point order.  ``copies`` is how
+    Rows that are equal in all columns have one ``row_hash`` and are numbered by ``repeat``, so each has a draw of its own.  ``weights`` repeat over the sources in code point order.  ``copies`` is how
     often the mix takes the document (``most`` times at the highest) and ``taken``
     the words it thereby takes.
     """
-    units = cut_lineage(documents.select("doc_id", "source", F.xxhash64("doc_id", "source", "text").alias("row_hash"),
-                                         word_count("text").alias("size")), "mix-sizes")
+    rows = documents.select("doc_id", "source", F.xxhash64(*documents.columns).alias("row_hash"), word_count("text").alias("size"))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    units = cut_lineage(counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("repeat")), "mix-sizes")
     sources = source_targets(units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")),
                              weights, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -102,7 +103,7 @@ def mix_sources(documents: DataFrame, weights: list[int] = [1, 2, 3], most: int
         (F.col("rate") - F.floor("rate")).alias("chance"), F.ceil(F.col("n") / BLOCK).alias("blocks"))
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "row_hash"], ignore_index=True)
+        rows = rows.sort_values(["doc_id", "row_hash", "repeat"], ignore_index=True)
         draw = random.Random(f"{seed}/{rows['source'][0]}/{rows['blocks'][0]}/{rows['block'][0]}")
         sizes = rows["size"].tolist()
         chances = fly(sizes, rows["chance"].tolist(), draw)
@@ -110,7 +111,7 @@ def mix_sources(documents: DataFrame, weights: list[int] = [1, 2, 3], most: int
 
     done = []
     while True:
-        rows = rows.withColumn("block", F.pmod(F.xxhash64("row_hash", F.lit(seed)), "blocks"))
+        rows = rows.withColumn("block", F.pmod(F.xxhash64("row_hash", "repeat", F.lit(seed)), "blocks"))
         rows = cut_lineage(rows.groupBy("source", "blocks", "block").applyInPandas(settle, rows.schema), "mix-flight")
         is_open = F.expr("chance > 0 and chance < 1")
         done.append(rows.where(~is_open))
@@ -123,16 +124,19 @@ def mix_sources(documents: DataFrame, weights: list[int] = [1, 2, 3], most: int
     for part in done[1:]:
         mixed = mixed.union(part)
     return mixed.withColumn("copies", F.col("copies") + F.col("chance").cast("long")).select(
-        "doc_id", "source", "row_hash", "size", "source_size", "target", "copies",
+        "doc_id", "source", "row_hash", "repeat", "size", "source_size", "target", "copies",
         (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def take_mix(documents: DataFrame, weights: list[int] = [1, 2, 3], most: int = 3, seed: int = 7) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.
 
-    Rows that repeat another one wholly share their copies evenly, rounded up.
+    Rows that are equal in all columns become one row, taken as often as all of them together.
     """
-    copies = mix_sources(documents, weights, most, seed).groupBy("row_hash").agg(
-        F.ceil(F.avg("copies")).cast("int").alias("_copies"))
-    rows = documents.withColumn("row_hash", F.xxhash64("doc_id", "source", "text")).join(copies.where("_copies > 0"), "row_hash")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
+    taken = cut_lineage(mix_sources(documents, weights, most, seed).groupBy("row_hash").agg(
+        F.sum("copies").cast("int").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0"), "mix-taken")
+    keyed = documents.select(F.struct("*").alias("_row"), F.xxhash64(*documents.columns).alias("row_hash"))
+    once = keyed.join(taken.where("_rows = 1"), "row_hash").select("_row", "_copies")
+    repeated = keyed.join(taken.where("_rows > 1"), "row_hash").groupBy("row_hash", "_copies").agg(F.first("_row").alias("_row"))
+    rows = once.unionByName(repeated.select("_row", "_copies"))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
