@@ -18,29 +18,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickshield.operators.distributions import quantiles
 from clickshield.session import cut_lineage
 
 _ROW_BITS = 33  # monotonically_increasing_id() keeps the row within its partition in these bits
 
 
-def sort_code(column: str, kind: str) -> Column:
-    """A number that orders like the column: strings by their first seven UTF-8 bytes."""
-    if kind != "string":
-        return F.col(column).cast("double")
-    lead = F.substring(F.encode(F.col(column), "UTF-8"), 1, 7)
-    return F.conv(F.rpad(F.hex(lead), 14, "0"), 16, 10).cast("double")
-
-
 def quantise(df: DataFrame, dimensions: list[str], bits: int) -> list[Column]:
-    """The cell, from 0 to 2**bits - 1, of each dimension; bounds are quantiles over all rows."""
+    """The cell, from 0 to 2**bits - 1, of each dimension; bounds are quantiles over all rows.
+
+    Strings are compared as a whole, so values with a long common prefix get cells of their own.
+    """
     kinds = dict(df.dtypes)
-    codes = [sort_code(name, kinds[name]) for name in dimensions]
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    bounds = df.agg(*[F.percentile_approx(code, shares).alias(f"b{i}") for i, code in enumerate(codes)]).first()
+    numbers = [name for name in dimensions if kinds[name] != "string"]
+    bounds = {}
+    if numbers:
+        bounds = df.agg(*[F.percentile_approx(F.col(name).cast("double"), shares).alias(name) for name in numbers]).first().asDict()
+    for name in dimensions:
+        if name not in bounds:
+            percents = {f"b{i}": 100 * share for i, share in enumerate(shares)}
+            bounds[name] = quantiles(df.select(F.lit(0).alias("all"), F.col(name).alias("value")), "all", "value", percents).drop("all").first()
     cells = []
-    for code, limits in zip(codes, bounds):
-        limits = sorted(set(limits or []))
-        below = [F.coalesce((code > F.lit(limit)).cast("int"), F.lit(0)) for limit in limits]
+    for name in dimensions:
+        value = F.col(name) if kinds[name] == "string" else F.col(name).cast("double")
+        below = [F.coalesce((value > F.lit(limit)).cast("int"), F.lit(0)) for limit in sorted(set(bounds[name] or []))]
         cells.append(reduce(lambda a, b: a + b, below, F.lit(0)))
     return cells
 
