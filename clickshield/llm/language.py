@@ -47,17 +47,33 @@ def ranked(counts: Counter[str]) -> list[str]:
     return [gram for gram, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:RANKS]]
 
 
+def sample_ends(documents: DataFrame, sample: int) -> DataFrame:
+    """For each ``lang``, the ``sample``-th lowest of its distinct values ``at``, or the highest of fewer, as ``last``.
+
+    ``at`` is a hash without a sign.  Half of all hashes have the most binary digits, a quarter have one less, and so on.
+    So counts by digits tell below which length there are enough hashes, and only these few are put in order.
+    """
+    digits = F.length(F.bin("at"))
+    sizes = documents.groupBy("lang", digits.alias("digits")).agg(F.approx_count_distinct("at").alias("n"))
+    # Twice the sample, since the counts are estimates.
+    most = sizes.selectExpr("lang", "digits", "sum(n) over (partition by lang order by digits) - n as before").where(
+        f"before < {2 * sample}").groupBy("lang").agg(F.max("digits").alias("most"))
+    # Written, so that Spark knows how few rows it has and doesn't deal the documents out by language.
+    low = documents.join(cut_lineage(most, "language-digits"), "lang").where(digits <= F.col("most")).select("lang", "at").distinct()
+    return low.selectExpr("lang", "at", "row_number() over (partition by lang order by at) as n").where(
+        f"n <= {sample}").groupBy("lang").agg(F.max("at").alias("last"))
+
+
 def learn_languages(documents: DataFrame, sample: int = SAMPLE) -> dict[str, dict[str, int]]:
     """The rank of each n-gram in each language's profile, from ``text`` and ``lang``.
 
-    Up to ``sample`` documents of a language are used, those with the lowest hash of their id and text size.
+    Up to ``sample`` documents of a language are used, those with the lowest hash of their id and text size;
+    repeated rows count as one of them.
     """
     known = documents.where("lang is not null and text is not null")
-    order = F.xxhash64("doc_id", F.length("text"))
-    # Written, so that Spark knows how few rows it has and doesn't deal the texts out by language.
-    last = cut_lineage(known.select("lang", order.alias("at")).selectExpr(
-        "lang", "at", "row_number() over (partition by lang order by at) as n").where(f"n <= {sample}").groupBy("lang").agg(
-        F.max("at").alias("last")), "languages")
+    order = F.shiftrightunsigned(F.xxhash64("doc_id", F.length("text")), 1)
+    hashes = cut_lineage(known.select("lang", order.alias("at")), "language-hashes")
+    last = cut_lineage(sample_ends(hashes, sample), "languages")
     chosen = known.select("lang", "text", order.alias("at")).join(last, "lang").where("at <= last").select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
