@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from clickshield.operators import sampling as smp
+from clickshield.operators.counts import copy_counts
 from clickshield.plans import sampling as q
 from clickshield.sources.tables import labelled_clicks
 from tests.conftest import assert_matches_sql, spark_rows
@@ -135,3 +137,11 @@ def test_copies_of_a_row_split_between_the_parts(spark):
     apart = split.groupBy("id").agg(F.count_distinct("part").alias("n")).where("n = 2").count()
     assert 45 < apart < 105  # 2 * 0.25 * 0.75 of them are expected to
     assert split.where("part = 'test'").count() == 100
+
+
+def test_rows_of_large_tables_are_dealt_out_before_copies_are_counted(spark):
+    df = spark.createDataFrame([(1, None)] * 3 + [(2, 5)], "a long, b long")
+    counted = copy_counts(df, ["a", "b"], "copies", rows=3_000_000)
+    steps = re.findall("HashAggregate|Exchange", counted._jdf.queryExecution().executedPlan().toString())
+    assert steps == ["HashAggregate", "HashAggregate", "Exchange"]  # from the last step to the first
+    assert spark_rows(counted) == [(1, None, 3), (2, 5, 1)]
