@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickshield.config import LABEL
+from clickshield.operators.counts import copy_counts
 
 
 def _flag(cond: Column) -> Column:
@@ -37,7 +38,7 @@ def rule_breaks(df: DataFrame, rules: Mapping[str, Column], columns: list[str])
     """One row per rule with the rows breaking it, plus ``repeated_rows`` (rows minus distinct rows).
 
     All rule counts come from one aggregate; repeats from a second aggregate
-    over identical rows (partial aggregation collapses repeats map-side).
+    over identical rows.
     """
     counts = df.agg(*[_flag(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
     stacked = counts.select(
@@ -46,8 +47,7 @@ def rule_breaks(df: DataFrame, rules: Mapping[str, Column], columns: list[str])
         ).alias("r")
     ).select("r.rule", "r.rows")
     repeats = (
-        df.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_k"))
+        copy_counts(df, columns, "_k")
         .agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("long").alias("rows"))
         .select(F.lit("repeated_rows").alias("rule"), "rows")
     )
