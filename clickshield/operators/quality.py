@@ -57,11 +57,7 @@ def rule_breaks(df: DataFrame, rules: Mapping[str, Column], columns: list[str])
 def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct rows occurring at least twice, with their number of copies (nulls equal nulls)."""
     cols = list(columns or df.columns)
-    return (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).cast("long").alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return copy_counts(df, cols, "copies").where(F.col("copies") >= 2)
 
 
 def profile(df: DataFrame, table: str) -> DataFrame:
