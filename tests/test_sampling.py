@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from clickshield.operators import sampling as smp
 from clickshield.operators.counts import copy_counts
 from clickshield.plans import sampling as q
+from clickshield.session import checkpoint_root
 from clickshield.sources.tables import labelled_clicks
 from tests.conftest import assert_matches_sql, spark_rows
 
@@ -145,3 +147,24 @@ def test_rows_of_large_tables_are_dealt_out_before_copies_are_counted(spark):
     steps = re.findall("HashAggregate|Exchange", counted._jdf.queryExecution().executedPlan().toString())
     assert steps == ["HashAggregate", "HashAggregate", "Exchange"]  # from the last step to the first
     assert spark_rows(counted) == [(1, None, 3), (2, 5, 1)]
+
+
+def test_downsample_stores_each_distinct_row_once(spark):
+    # Made-up rows: 300 negatives with three copies each, and 40 positives with two.
+    rows = spark.range(900).selectExpr("id % 300 as x", "0L as is_attributed").union(
+        spark.range(80).selectExpr("id % 40 as x", "1L as is_attributed"))
+    runs = os.path.join(checkpoint_root(spark), "runs")
+    before = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    out = smp.downsample(rows, 3).persist()
+    n = out.count()
+    stored = [spark.read.parquet(os.path.join(runs, name)) for name in set(os.listdir(runs)) - before]
+    assert [(s.columns, s.count()) for s in stored] == [(["x", "is_attributed", "_copies"], 340)]
+    # The same rows as by ranks: the first quarter is the test part, and of the other negatives the first ones stay.
+    ranked, _ = smp.seeded_rank(rows, 3, "split")
+    train = ranked.where("_rank > 245").drop("_rank")
+    positives = train.where("is_attributed = 1")
+    negatives, _ = smp.seeded_rank(train.where("is_attributed = 0"), 3, "downsample")
+    want = positives.union(negatives.where(F.col("_rank") <= positives.count()).drop("_rank"))
+    assert _multiset(out.where("part = 'train'").drop("part")) == _multiset(want)
+    assert _multiset(out.where("part = 'test'").drop("part")) == _multiset(ranked.where("_rank <= 245").drop("_rank"))
+    assert n == 245 + 2 * positives.count()
