@@ -2,7 +2,8 @@
 
 For each day a model learns from all days before it, and scores the day as one batch.  Feature counts of
 the days before are kept as count tables: each day's clicks are counted once and added to them, so
-no day is counted again for the days that follow.
+no day is counted again for the days that follow.  Rows are stored once, each distinct one with its number of
+copies, and every day's training rows are drawn from these.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from clickshield.config import FINAL_FEATURES, LABEL, TRAINING_REQUIRED, TRAINING_SEED
 from clickshield.operators import metrics, models
-from clickshield.operators.counts import add_tuple_counts, tuple_counts
+from clickshield.operators.counts import add_tuple_counts, copy_counts, tuple_counts
 from clickshield.operators.features import FINAL_COUNT_TABLES, drop_null_rows, features_final, features_from_counts
-from clickshield.operators.sampling import sample_exact
+from clickshield.operators.sampling import repeated, sample_counted
 from clickshield.session import cut_lineage
 from clickshield.sources.tables import labelled_clicks, training_table
 
@@ -30,7 +31,10 @@ def backtest_days(clicks: DataFrame, seed: int = TRAINING_SEED) -> DataFrame:
     clicks; without downloads, or with fewer others, there is none and the AUC is null.
     """
     valid = drop_null_rows(clicks, TRAINING_REQUIRED).select(*TRAINING_REQUIRED, F.to_date("click_time").alias("day"))
-    valid = cut_lineage(valid, "days", by=["day"])
+    columns, size = valid.columns, valid.count()
+    # Equal rows fall on the same day, so their copies are counted once for all days.
+    stored = cut_lineage(copy_counts(valid, columns, "_copies", size), "days", by=["day"])
+    valid = repeated(stored, columns, F.col("_copies"))
     positive = F.col(LABEL) == 1
     days = valid.groupBy("day").agg(F.count("*").alias("clicks"), F.count_if(positive).alias("downloads")).sort("day").collect()
     counted: list[DataFrame | None] = [None] * len(FINAL_COUNT_TABLES)
@@ -43,8 +47,9 @@ def backtest_days(clicks: DataFrame, seed: int = TRAINING_SEED) -> DataFrame:
         downloads, others = downloads + before["downloads"], others + before["clicks"] - before["downloads"]
         auc, train_rows = None, 0
         if 0 < downloads <= others:
-            earlier, train_rows = valid.where(F.col("day") < today["day"]), 2 * downloads
-            chosen = earlier.where(positive).unionByName(sample_exact(earlier.where(~positive), downloads, seed, "backtest", rows=others))
+            earlier, train_rows = F.col("day") < today["day"], 2 * downloads
+            drawn = sample_counted(stored.where(earlier & ~positive), columns, downloads, others, seed, "backtest")
+            chosen = valid.where(earlier & positive).unionByName(drawn)
             train = cut_lineage(features_from_counts(chosen, counted, keep_after=[LABEL]), "backtest")
             # A forest draws rows by their place, so equal rows must come in the same order whatever else was read.
             train = training_table(train).repartition(-(-train_rows // models.ROWS_PER_FIT_PARTITION), *FINAL_FEATURES, LABEL)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from clickshield.config import FINAL_FEATURES, TRAINING_REQUIRED
+from clickshield.operators import sampling
 from clickshield.operators.counts import add_tuple_counts, tuple_counts
 from clickshield.operators.features import FINAL_COUNT_TABLES, features_final, features_from_counts
+from clickshield.operators.sampling import counted_rows, sample_counted, sample_exact
 from clickshield.plans.backtest import backtest_days
 from clickshield.sources.tables import labelled_clicks
 
@@ -31,3 +33,15 @@ def test_added_counts_equal_counts_of_all_rows(spark, small):
     tables = [add_tuple_counts(*(tuple_counts(part, keys) for part in parts), keys) for keys, _ in FINAL_COUNT_TABLES]
     found, expected = features_from_counts(clicks, tables), features_final(clicks).select(FINAL_FEATURES)
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_rows_are_counted_once_for_all_days(spark, small, monkeypatch):
+    clicks = labelled_clicks(spark, small).dropna(subset=TRAINING_REQUIRED).select(TRAINING_REQUIRED)
+    clicks = clicks.unionByName(clicks.limit(500))
+    stored = counted_rows(clicks, clicks.count())
+    drawn, expected = sample_counted(stored, clicks.columns, 700, clicks.count(), 3, "test"), sample_exact(clicks, 700, 3, "test")
+    assert drawn.count() == 700 and drawn.exceptAll(expected).isEmpty()
+    counts = []
+    monkeypatch.setattr(sampling, "counted_rows", lambda *args: counts.append(args) or counted_rows(*args))
+    assert backtest_days(labelled_clicks(spark, small)).where("train_rows > 0").count() > 1
+    assert not counts  # no day's sample counts all earlier rows again
